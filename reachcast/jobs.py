@@ -280,3 +280,95 @@ def member_score_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_list_validation(spark: SparkSession, root: str) -> DataFrame:
     return reach.campaign_list_validation(_t(spark, root, "campaigns"))
+
+
+# Loading and export -------------------------------------------------------------------
+
+# Forecast run written as the submission file.
+SUBMISSION_RUN = "gbdt-l023"
+
+
+def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from reachcast.sources.tables import table_path
+
+    return spark.read.parquet(table_path(root, name))
+
+
+def load_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicate the raw log into the clean impression table and read it back."""
+    from reachcast.plans import etl
+    from reachcast.session import work_path
+
+    out = work_path(spark, root, "tables", "impressions")
+    report = etl.load_impressions(_raw(spark, root, "impressions"), out)
+    spark.sparkContext.setJobDescription(
+        f"load_impressions: {report.rows_read} rows read, {report.repeats_removed} repeats removed")
+    return etl.read_clean_impressions(spark, out)
+
+
+def load_users(spark: SparkSession, root: str) -> DataFrame:
+    from reachcast.plans import etl
+    from reachcast.session import work_path
+
+    return etl.load_users(_raw(spark, root, "users"), work_path(spark, root, "tables", "users"),
+                          work_path(spark, root, "quarantine", "users"))
+
+
+def load_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    from reachcast.plans import etl
+    from reachcast.session import work_path
+
+    return etl.load_campaigns(_raw(spark, root, "campaigns"),
+                              work_path(spark, root, "tables", "campaigns"),
+                              work_path(spark, root, "quarantine", "campaigns"))
+
+
+def load_answers(spark: SparkSession, root: str) -> DataFrame:
+    from reachcast.plans import etl
+    from reachcast.session import work_path
+
+    return etl.load_answers(_raw(spark, root, "answers"), _raw(spark, root, "campaigns"),
+                            work_path(spark, root, "tables", "answers"),
+                            work_path(spark, root, "quarantine", "answers"))
+
+
+def load_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    from reachcast.plans import etl
+    from reachcast.session import work_path
+
+    return etl.load_forecasts(_raw(spark, root, "forecasts"),
+                              work_path(spark, root, "tables", "forecasts"))
+
+
+def export_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from reachcast.plans import etl
+    from reachcast.session import work_path
+
+    return etl.export_forecast(_raw(spark, root, "forecasts"), SUBMISSION_RUN,
+                               work_path(spark, root, "submission.tsv"))
+
+
+def impressions_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The log in event order (hour, then arrival and the other columns) with its rank.
+
+    The ranked log is also written, range-partitioned by hour, so readers can
+    scan it in order.
+    """
+    from reachcast.operators.ordering import with_positions
+    from reachcast.session import work_path
+
+    order = ["hour", "received_at", "publisher", "user_id", "cpm"]
+    ranked = with_positions(_t(spark, root, "impressions"), order, "rank", base=1).select(
+        "rank", "hour", "cpm", "publisher", "user_id", "received_at")
+    out = work_path(spark, root, "tables", "impressions_by_hour")
+    ranked.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def assign_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five seeded folds over the campaigns that have labels."""
+    from reachcast.plans.model import assign_folds as folds
+
+    c, a = _t(spark, root, "campaigns", "answers")
+    labelled = c.select("campaign_id").join(a.select("campaign_id"), "campaign_id", "left_semi")
+    return folds(labelled, 5, 42)

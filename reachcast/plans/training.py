@@ -44,12 +44,29 @@ def labelled_features(features: DataFrame, answers: DataFrame, valid_only: bool
     return features.join(a, "campaign_id", "inner")
 
 
+# Training rows per partition: each boosting round runs a few jobs over every
+# partition, so small tables train fastest in few partitions, large ones spread.
+ROWS_PER_PARTITION = 50_000
+
+
 def training_frame(features: DataFrame, answers: DataFrame, lmbda: float, k: int = 5,
                    seed: int = 42, valid_only: bool = True) -> DataFrame:
-    """Labelled features with folds and transformed labels, persisted for all fits."""
+    """Labelled features with folds and transformed labels, persisted for all fits.
+
+    The table is cut into partitions of about ROWS_PER_PARTITION rows.
+    """
     frame = add_transformed_labels(
-        assign_folds(labelled_features(features, answers, valid_only), k, seed), lmbda)
-    return frame.persist()
+        assign_folds(labelled_features(features, answers, valid_only), k, seed), lmbda).persist()
+    rows = frame.count()
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    if parts < frame.rdd.getNumPartitions():
+        sized = frame.coalesce(parts)
+    else:
+        sized = frame.repartition(parts, "campaign_id")
+    sized = sized.persist()
+    sized.count()
+    frame.unpersist()
+    return sized
 
 
 def fingerprint(frame: DataFrame, *settings) -> str:
