@@ -1,11 +1,22 @@
-"""Packed id lists: comma-separated decimal integers in one string."""
+"""Packed id lists: comma-separated decimal integers in one string.
+
+A list is valid when every comma-separated token, with surrounding spaces
+trimmed, is an optionally signed run of decimal digits that fits a 64-bit
+integer. Every check is a native expression, so parsing stays inside
+generated code: each well-formed token is rewritten to one marker character
+and the result must read as one marker per token, and the 64-bit range is
+checked by a null-on-failure array cast that must keep every token.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?[0-9]+$"
+# One token: spaces, optional sign, digits, spaces.
+_TOKEN = r" *[+-]?[0-9]+ *"
+# Any digit run this long may overflow a 64-bit integer.
+_LONG_RUN = r"[0-9]{19}"
 
 
 def _col(c: Column | str) -> Column:
@@ -13,12 +24,30 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(packed: Column | str) -> Column:
-    """Tokens of the list, trimmed of white space; null for a null list."""
+    """Tokens of the list, trimmed of spaces; null for a null list."""
     return F.transform(F.split(_col(packed), ","), lambda t: F.trim(t))
 
 
-def _token_ok(t: Column) -> Column:
-    return t.rlike(_INTEGER) & t.try_cast("bigint").isNotNull()
+def list_size(packed: Column | str) -> Column:
+    """Number of tokens, repeats counted."""
+    return F.size(F.split(_col(packed), ","))
+
+
+def _well_formed(c: Column) -> Column:
+    """Every token is spaces, an optional sign, digits and spaces."""
+    marked = F.regexp_replace(c, _TOKEN, "x")
+    return marked == F.concat_ws(",", F.array_repeat(F.lit("x"), list_size(c)))
+
+
+def _as_bigints(c: Column, mode: str = "cast") -> Column:
+    parts = F.split(F.trim(c), " *, *")
+    return parts.try_cast("array<bigint>") if mode == "try" else parts.cast("array<bigint>")
+
+
+def _fits_bigint(c: Column) -> Column:
+    """Every token of a well-formed list converts to a 64-bit integer."""
+    return (~c.rlike(_LONG_RUN)
+            | (F.size(F.array_compact(_as_bigints(c, "try"))) == list_size(c)))
 
 
 def list_problem(packed: Column | str) -> Column:
@@ -26,7 +55,7 @@ def list_problem(packed: Column | str) -> Column:
     c = _col(packed)
     return (F.when(c.isNull(), F.lit("null"))
             .when(F.trim(c) == "", F.lit("empty"))
-            .when(~F.forall(tokens(c), _token_ok), F.lit("bad_token")))
+            .when(~_well_formed(c) | ~_fits_bigint(c), F.lit("bad_token")))
 
 
 def is_valid_list(packed: Column | str) -> Column:
@@ -37,9 +66,4 @@ def is_valid_list(packed: Column | str) -> Column:
 def parse_id_list(packed: Column | str) -> Column:
     """array<bigint> in list order, repeats kept; null when the list is invalid."""
     c = _col(packed)
-    return F.when(is_valid_list(c), F.transform(tokens(c), lambda t: t.cast("bigint")))
-
-
-def list_size(packed: Column | str) -> Column:
-    """Number of tokens, repeats counted."""
-    return F.size(F.split(_col(packed), ","))
+    return F.when(is_valid_list(c), _as_bigints(c))

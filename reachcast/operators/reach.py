@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.functions.lists import list_problem
+from reachcast.functions.lists import list_problem, list_size
 from reachcast.functions.time import day_number
 from reachcast.operators.ordering import with_positions
 from reachcast.sources.clean import clean_users, distinct_impressions, valid_campaigns
@@ -86,14 +86,12 @@ def campaign_audience_coverage(campaigns: DataFrame, impressions: DataFrame,
 
 def campaign_list_validation(campaigns: DataFrame) -> DataFrame:
     """One row per campaign and problem with its lists or dates."""
-    from reachcast.functions.lists import tokens
-
     pub = list_problem("publishers")
     usr = list_problem("user_ids")
     problems = F.array(
         F.when(pub.isNotNull(), F.concat(F.lit("publishers_"), pub)),
         F.when(usr.isNotNull(), F.concat(F.lit("user_ids_"), usr)),
-        F.when(usr.isNull() & (F.size(tokens("user_ids")) != F.col("audience_size")),
+        F.when(usr.isNull() & (list_size("user_ids") != F.col("audience_size")),
                F.lit("size_mismatch")),
         F.when(F.col("hour_end") < F.col("hour_start"), F.lit("negative_duration")))
     return (campaigns.select("campaign_id", F.explode(F.filter(problems, lambda p: p.isNotNull()))

@@ -61,7 +61,13 @@ def test_list_parsing(spark):
     # Made-up packed lists covering every malformed shape.
     cases = [("1,2, 3", [1, 2, 3], None), ("5,5", [5, 5], None), ("1,2,", None, "bad_token"),
              ("1,n/a", None, "bad_token"), ("", None, "empty"), ("  ", None, "empty"),
-             (None, None, "null"), ("99999999999999999999", None, "bad_token"), ("-4", [-4], None)]
+             (None, None, "null"), ("99999999999999999999", None, "bad_token"), ("-4", [-4], None),
+             (" +7 , 8 ", [7, 8], None), ("1,,2", None, "bad_token"), ("1 2", None, "bad_token"),
+             ("\t1", None, "bad_token"), ("12\n", None, "bad_token"),
+             ("0000000000000000000001,3", [1, 3], None),
+             ("9223372036854775807", [9223372036854775807], None),
+             ("1,9223372036854775808", None, "bad_token"),
+             ("-9223372036854775808", [-9223372036854775808], None)]
     df = spark.createDataFrame([(c[0],) for c in cases], "s string")
     rows = df.select(parse_id_list("s").alias("a"), list_problem("s").alias("p")).collect()
     for r, (_, arr, prob) in zip(rows, cases):
