@@ -185,6 +185,11 @@ def campaign_observed_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.campaign_observed_reach(c, i)
 
 
+def campaign_reach_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
+    c, i, f, a = _t(spark, root, "campaigns", "impressions", "forecasts", "answers")
+    return evaluation.reach_vs_forecast(reach.campaign_observed_reach(c, i), f, a)
+
+
 def campaign_audience_coverage(spark: SparkSession, root: str) -> DataFrame:
     c, i, u = _t(spark, root, "campaigns", "impressions", "users")
     return reach.campaign_audience_coverage(c, i, u)
