@@ -11,10 +11,11 @@ equal impression-weighted means over the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachcast.functions.time import CYCLIC, day_of_week, harmonics, hour_of_day, is_weekend
+from reachcast.functions.time import (CYCLIC, day_number, day_of_week, harmonics, hour_of_day,
+                                      is_weekend)
 from reachcast.sources.clean import clean_users, distinct_impressions
 
 
@@ -31,11 +32,12 @@ def impression_time_features(impressions: DataFrame, mode: str = CYCLIC) -> Data
     )
 
 
-def history_cells(impressions: DataFrame, mode: str = CYCLIC) -> DataFrame:
-    """Per (user_id, publisher): counts and sums over distinct impressions."""
+def history_cells(impressions: DataFrame, mode: str = CYCLIC, by_day: bool = False) -> DataFrame:
+    """Per (user_id, publisher), or per day too: counts and sums over distinct impressions."""
     h0, h1 = harmonics("hour", mode)
+    keys = [F.col("user_id"), F.col("publisher")] + ([day_number("hour").alias("day")] if by_day else [])
     return (distinct_impressions(impressions)
-            .groupBy("user_id", "publisher")
+            .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("cpm").alias("cpm_sum"),
                  F.count("cpm").alias("cpm_n"),
@@ -122,3 +124,49 @@ def publisher_distinct_users(impressions: DataFrame, users: DataFrame) -> DataFr
     """Per publisher: distinct known users and distinct impressions of them, exact."""
     return (known_cells(impressions, users).groupBy("publisher")
             .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_impressions")))
+
+
+def publisher_daily_profiles(impressions: DataFrame, users: DataFrame,
+                             mode: str = CYCLIC) -> DataFrame:
+    """Per publisher and day with traffic: the profile over all history through that day.
+
+    One row per (publisher, day) on which the publisher has a distinct
+    impression of a known user: that day's impressions and users, and every
+    publisher profile column computed over the days up to and including it,
+    so a campaign's features can be cut at its start day without refitting
+    the whole profile. The last day's row equals the whole-log profile.
+
+    Daily sums are additive, so the running profile is a running sum over a
+    publisher's days (a window bounded by the number of days, whatever the
+    publisher's traffic). A user counts toward the running distinct users
+    from the first day they were seen on that publisher; that day is found
+    per (user, publisher) over at most one row per day.
+    """
+    cells = (history_cells(impressions, mode, by_day=True)
+             .join(clean_users(users), "user_id", "inner"))
+    seen = Window.partitionBy("user_id", "publisher")
+    cells = cells.withColumn("_first", (F.col("day") == F.min("day").over(seen)).cast("int"))
+    viewer = ["user_id", "sex", "age", "city_id"]
+    plain = ["n", "cpm_sum", "cpm_n", "time_sum", "weekend_sum", "h0_sum", "h1_sum"]
+    daily = cells.groupBy("publisher", "day").agg(
+        *[F.sum(c).alias(c) for c in plain],
+        *[F.sum(F.col("n") * F.col(c).cast("double")).alias(f"{c}_wsum") for c in viewer],
+        *[F.sum(F.when(F.col(c).isNotNull(), F.col("n"))).alias(f"{c}_wn") for c in viewer],
+        F.count(F.lit(1)).alias("n_users"),
+        F.sum("_first").alias("_new_users"))
+    upto = Window.partitionBy("publisher").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+
+    def run(c: str):
+        return F.sum(c).over(upto)
+
+    return daily.select(
+        "publisher", "day", F.col("n").alias("n_impressions"), "n_users",
+        _ratio(run("time_sum"), run("n")).alias("publisher_mean_time"),
+        _ratio(run("h0_sum"), run("n")).alias("publisher_mean_time_harmonic_0"),
+        _ratio(run("h1_sum"), run("n")).alias("publisher_mean_time_harmonic_1"),
+        _ratio(run("weekend_sum"), run("n")).alias("publisher_mean_is_weekend"),
+        _ratio(run("cpm_sum"), run("cpm_n")).alias("publisher_mean_cpm"),
+        *[_ratio(run(f"{c}_wsum"), run(f"{c}_wn")).alias(f"publisher_mean_{c}") for c in viewer],
+        run("_new_users").alias("publisher_unique_users_cnt"),
+    )

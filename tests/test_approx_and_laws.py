@@ -105,3 +105,25 @@ def test_positions_are_dense(spark):
     root = data_dir("sf0.01")
     pos = sorted(r["position"] for r in jobs.campaign_positions(spark, root).collect())
     assert pos == list(range(len(pos)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_daily_profile_is_whole_profile(spark, folder):
+    root = data_dir(folder)
+    daily = jobs.publisher_daily_profiles(spark, root)
+    whole = jobs.publisher_profiles(spark, root)
+    last = (daily.groupBy("publisher").agg(F.max("day").alias("day"))
+            .join(daily, ["publisher", "day"]).drop("day", "n_impressions", "n_users"))
+    got = {r["publisher"]: r for r in last.collect()}
+    want = {r["publisher"]: r for r in whole.collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in whole.columns:
+            a, b = got[k][c], w[c]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, c)
+    # Running distinct users never fall from one day to the next.
+    from pyspark.sql import Window
+    w = Window.partitionBy("publisher").orderBy("day")
+    prev = daily.withColumn("_prev", F.lag("publisher_unique_users_cnt").over(w))
+    drops = prev.where(F.col("publisher_unique_users_cnt") < F.col("_prev")).count()
+    assert drops == 0
