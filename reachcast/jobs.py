@@ -78,6 +78,11 @@ def publisher_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.publisher_profiles(i, u)
 
 
+def user_daily_profiles(spark: SparkSession, root: str) -> DataFrame:
+    i, u = _t(spark, root, "impressions", "users")
+    return profiles.user_daily_profiles(i, u)
+
+
 def publisher_daily_profiles(spark: SparkSession, root: str) -> DataFrame:
     i, u = _t(spark, root, "impressions", "users")
     return profiles.publisher_daily_profiles(i, u)

@@ -126,6 +126,51 @@ def publisher_distinct_users(impressions: DataFrame, users: DataFrame) -> DataFr
             .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_impressions")))
 
 
+def _running(key: str):
+    """Running window over a key's days, bounded by the number of days."""
+    return Window.partitionBy(key).orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+
+
+def _daily_cells(impressions: DataFrame, users: DataFrame, mode: str) -> DataFrame:
+    """Known daily cells, flagged on the first day the user met the publisher."""
+    cells = (history_cells(impressions, mode, by_day=True)
+             .join(clean_users(users), "user_id", "inner"))
+    seen = Window.partitionBy("user_id", "publisher")
+    return cells.withColumn("_first", (F.col("day") == F.min("day").over(seen)).cast("int"))
+
+
+def user_daily_profiles(impressions: DataFrame, users: DataFrame,
+                        mode: str = CYCLIC) -> DataFrame:
+    """Per known user and day with traffic: the user profile over all history through that day.
+
+    The user-side twin of `publisher_daily_profiles`: that day's impressions
+    and publishers, and every user profile column over the days up to and
+    including it. The last day's row equals the whole-log user profile.
+    """
+    daily = _daily_cells(impressions, users, mode).groupBy("user_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "cpm_sum", "cpm_n", "time_sum", "weekend_sum",
+                                      "h0_sum", "h1_sum")],
+        F.sum(F.col("n") * F.col("publisher")).alias("publisher_wsum"),
+        F.count(F.lit(1)).alias("n_publishers"),
+        F.sum("_first").alias("_new_publishers"))
+    upto = _running("user_id")
+
+    def run(c: str):
+        return F.sum(c).over(upto)
+
+    return daily.select(
+        "user_id", "day", F.col("n").alias("n_impressions"), "n_publishers",
+        _ratio(run("cpm_sum"), run("cpm_n")).alias("user_mean_cpm"),
+        _ratio(run("weekend_sum"), run("n")).alias("user_mean_is_weekend"),
+        _ratio(run("time_sum"), run("n")).alias("user_mean_time"),
+        _ratio(run("h0_sum"), run("n")).alias("user_mean_time_harmonic_0"),
+        _ratio(run("h1_sum"), run("n")).alias("user_mean_time_harmonic_1"),
+        _ratio(run("publisher_wsum"), run("n")).alias("user_mean_publisher"),
+        run("_new_publishers").alias("user_unique_publishers_cnt"),
+    )
+
+
 def publisher_daily_profiles(impressions: DataFrame, users: DataFrame,
                              mode: str = CYCLIC) -> DataFrame:
     """Per publisher and day with traffic: the profile over all history through that day.
@@ -142,10 +187,7 @@ def publisher_daily_profiles(impressions: DataFrame, users: DataFrame,
     from the first day they were seen on that publisher; that day is found
     per (user, publisher) over at most one row per day.
     """
-    cells = (history_cells(impressions, mode, by_day=True)
-             .join(clean_users(users), "user_id", "inner"))
-    seen = Window.partitionBy("user_id", "publisher")
-    cells = cells.withColumn("_first", (F.col("day") == F.min("day").over(seen)).cast("int"))
+    cells = _daily_cells(impressions, users, mode)
     viewer = ["user_id", "sex", "age", "city_id"]
     plain = ["n", "cpm_sum", "cpm_n", "time_sum", "weekend_sum", "h0_sum", "h1_sum"]
     daily = cells.groupBy("publisher", "day").agg(
@@ -154,8 +196,7 @@ def publisher_daily_profiles(impressions: DataFrame, users: DataFrame,
         *[F.sum(F.when(F.col(c).isNotNull(), F.col("n"))).alias(f"{c}_wn") for c in viewer],
         F.count(F.lit(1)).alias("n_users"),
         F.sum("_first").alias("_new_users"))
-    upto = Window.partitionBy("publisher").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    upto = _running("publisher")
 
     def run(c: str):
         return F.sum(c).over(upto)

@@ -127,3 +127,19 @@ def test_last_daily_profile_is_whole_profile(spark, folder):
     prev = daily.withColumn("_prev", F.lag("publisher_unique_users_cnt").over(w))
     drops = prev.where(F.col("publisher_unique_users_cnt") < F.col("_prev")).count()
     assert drops == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_daily_user_profile_is_whole_profile(spark, folder):
+    root = data_dir(folder)
+    daily = jobs.user_daily_profiles(spark, root)
+    whole = jobs.user_profiles(spark, root)
+    last = (daily.groupBy("user_id").agg(F.max("day").alias("day"))
+            .join(daily, ["user_id", "day"]).drop("day", "n_impressions", "n_publishers"))
+    got = {r["user_id"]: r for r in last.collect()}
+    want = {r["user_id"]: r for r in whole.collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in whole.columns:
+            a, b = got[k][c], w[c]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, c)
