@@ -63,7 +63,9 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES) -> BlockModel:
 
     rows = spark.range(0, pages, 1, 4).mapInPandas(blocks, "x array<double>, label double")
     learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, featuresCol="features")
-    fitted = learner.fit(rows.select(array_to_vector("x").alias("features"), "label").cache())
+    blocks_seen = rows.select(array_to_vector("x").alias("features"), "label").cache()
+    fitted = learner.fit(blocks_seen)
+    blocks_seen.unpersist()
     path = f"{checkpoint_root(spark)}/block-model-{uuid.uuid4().hex}"
     fitted.save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas()

@@ -11,14 +11,21 @@ size, which keeps the words taken close to the target.
 A source may hold most of the corpus. Its line is therefore built in two steps:
 documents are counted per cell (size class and hash), the few cells of a source
 are added up, and each cell then numbers its own documents.
+
+The whole numbers may miss the few largest documents of a small source. Several
+random offsets are therefore tried on the cells, and the one that comes closest
+to the target is used.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.llm.text import words_of
+from reachcast.session import checkpoint_root
 
 # Weights of the sources in name order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -26,6 +33,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
 # Documents of one size class are spread over this many cells.
 CELLS_PER_CLASS = 64
+# Random offsets tried per source.
+OFFSETS = 16
 SEED = 17
 
 
@@ -67,7 +76,7 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     copies. Repeated rows are separate documents. Other columns are kept, and
     any column of the input that has one of the new names is replaced.
     """
-    made = ["size", "source_size", "target", "copies", "_key", "_class", "_cell", "_before", "_number"]
+    made = ["size", "source_size", "target", "copies"]
     size = F.size(words_of(F.col("text"))).cast("bigint")
     # A name for every source, the null one too, that plain joins can match.
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
@@ -77,30 +86,48 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     sized = (df.drop(*made).withColumn("size", size).withColumn("_key", key)
              .withColumn("_class", size_class).withColumn("_cell", cell))
 
-    cells = sized.groupBy("source", "_key", "_class", "_cell").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words"))
+    path = f"{checkpoint_root(df.sparkSession)}/mix-cells-{uuid.uuid4().hex}"
+    (sized.groupBy("source", "_key", "_class", "_cell")
+     .agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words")).write.parquet(path))
+    cells = df.sparkSession.read.parquet(path)
     sizes = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats).select(
-        key.alias("_key"), "source_size", "target")
+        key.alias("_key"), "source_size", "target",
+        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("_expected"))
     earlier = (Window.partitionBy("_key").orderBy("_class", "_cell")
                .rowsBetween(Window.unboundedPreceding, -1))
-    plan = cells.select("_key", "_class", "_cell",
-                        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_before")).join(targets, "_key")
+    cells = cells.withColumn("_before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).join(targets, "_key")
+    offsets = _closest_offsets(cells, seed)
+    plan = (cells.join(offsets, "_key")
+            .select("_key", "_class", "_cell", "_before", "source_size", "target", "_expected", "_offset"))
 
     within = Window.partitionBy("_key", "_class", "_cell").orderBy("size", "doc_id")
     placed = (sized.withColumn("_number", F.row_number().over(within))
               .join(plan, ["_key", "_class", "_cell"]))
     place = F.col("_before") + F.col("_number")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = _crossed(place, expected, seed) - _crossed(place - 1, expected, seed)
+    copies = _crossed(place, F.col("_offset")) - _crossed(place - 1, F.col("_offset"))
     return (placed.withColumn("copies", copies.cast("int"))
-            .drop("_key", "_class", "_cell", "_before", "_number"))
+            .drop("_key", "_class", "_cell", "_before", "_number", "_expected", "_offset"))
+
+
+def _crossed(place: Column, offset: Column) -> Column:
+    """Whole numbers passed after `place` documents of `_expected` copies each."""
+    return F.floor(place * F.col("_expected") + offset)
+
+
+def _closest_offsets(cells: DataFrame, seed: int) -> DataFrame:
+    """(_key, _offset): of each source's random offsets the one whose words come closest to the target."""
+    def offset(trial: int) -> Column:
+        return F.pmod(F.xxhash64("_key", F.lit(seed), F.lit(trial)), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
+    def taken(trial: int) -> Column:
+        copies = _crossed(F.col("_before") + F.col("rows"), offset(trial)) - _crossed(F.col("_before"), offset(trial))
+        return F.sum(copies * F.col("words") / F.col("rows")).alias(f"taken_{trial}")
 
-def _crossed(place: Column, expected: Column, seed: int) -> Column:
-    """Whole numbers passed after `place` documents of `expected` copies each."""
-    offset = F.pmod(F.xxhash64("_key", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return F.floor(place * expected + offset)
+    tried = cells.groupBy("_key", "target").agg(*map(taken, range(OFFSETS)))
+    misses = [F.struct(F.abs(F.col(f"taken_{t}") - F.col("target")).alias("miss"), offset(t).alias("offset"))
+              for t in range(OFFSETS)]
+    return tried.select("_key", F.array_min(F.array(*misses))["offset"].alias("_offset"))
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
