@@ -39,8 +39,9 @@ def with_next(df: DataFrame, key: str, columns: list[str], ranges: int = RANGES)
     seats = F.filter(F.array(F.struct(own.alias("range"), F.lit(0).alias("guest")),
                              F.struct(visited.alias("range"), F.lit(1).alias("guest"))),
                      lambda seat: seat["range"].isNotNull())
-    seated = df.withColumn("_place", place).withColumn("_seat", F.explode(seats))
-    order = Window.partitionBy("_seat.range").orderBy("_seat.guest", F.desc("_place"))
-    for column in columns:
-        seated = seated.withColumn(f"next_{column}", F.lead(column).over(order))
-    return seated.filter("_seat.guest = 0").drop("_place", "_seat")
+    # Plain columns: Spark then sees that all neighbours can be read in one pass over one sort.
+    seated = (df.withColumn("_place", place).withColumn("_seat", F.explode(seats))
+              .withColumn("_range", F.col("_seat.range")).withColumn("_guest", F.col("_seat.guest")).drop("_seat"))
+    order = Window.partitionBy("_range").orderBy("_guest", F.desc("_place"))
+    following = [F.lead(column).over(order).alias(f"next_{column}") for column in columns]
+    return seated.select("*", *following).filter("_guest = 0").drop("_place", "_range", "_guest")
