@@ -5,21 +5,37 @@ character. So a text may be cut before such a space or line break, each piece be
 encoded once by the tokenizer, and its ids be reused wherever it occurs. Texts
 that cannot be cut so, as they have runs of white space or special tokens, are
 encoded whole.
+
+Byte-level tokenizers keep a run of letters, with one space before it, as one
+unit. Such runs go straight to the tokenizer's model, which takes a third of the
+time of the full path.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 # Pieces kept per Python worker, 100 to 200 bytes each.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 600_000
 _RUN = re.compile(r"\s[ \n]")
 # Marks a piece without the space before it.
 _BARE = "\0"
+# Latin letters, then the rest of a piece.
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)(.*)", re.DOTALL)
+
+
+class _Alphabet(dict):
+    """What the tokenizer's model gets for each character, asked of the tokenizer once."""
+
+    def __init__(self, tokenizer):
+        self.prepare = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.prepare(chr(code)))
+        return self[code]
 
 
 class PieceEncoder:
@@ -34,27 +50,42 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        self.alphabet = _Alphabet(self.tokenizer)
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of one piece; its first character says whether a space stood before it."""
+        space = "" if piece[:1] in (_BARE, "\n") else " "
+        piece = piece.removeprefix(_BARE)
+        if self.byte_level:
+            if piece[:1] == "\n" and piece != "\n" and not piece[1].isspace():
+                return self._known("\n") + self._known(_BARE + piece[1:])
+            if run := _LETTERS.fullmatch(piece):
+                ids = [token.id for token in self.model.tokenize((space + run[1]).translate(self.alphabet))]
+                return array("I", ids).tobytes() + (self._known(_BARE + run[2]) if run[2] else b"")
+        return self._encode(space + piece)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _known(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            self.pieces[piece] = self._piece(piece)
+        return self.pieces[piece]
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, without begin or end tokens."""
         if _RUN.search(text) or _BARE in text or any(x in text for x in self.special):
-            return self._encode([text])[0]
+            return self._encode(text)
         pieces = text.replace("\n", " \n").split(" ")
         pieces[0] = _BARE + pieces[0]
-        known = self.pieces
         try:
-            return b"".join(map(known.__getitem__, pieces))
+            return b"".join(map(self.pieces.__getitem__, pieces))
         except KeyError:
-            new = [x for x in dict.fromkeys(pieces) if x not in known]
-        if len(known) + len(new) > MAX_PIECES:
-            known.clear()
-            new = list(dict.fromkeys(pieces))
-        known.update(zip(new, self._encode([x[1:] if x[:1] == _BARE else x if x[:1] == "\n" else " " + x for x in new])))
-        return b"".join(map(known.__getitem__, pieces))
+            if len(self.pieces) > MAX_PIECES:
+                self.pieces.clear()
+            return b"".join(map(self._known, pieces))
 
 
 @lru_cache(2)
