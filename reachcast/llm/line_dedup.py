@@ -22,7 +22,7 @@ WINDOW_LINES = 3
 def _lines(text: Column) -> Column:
     """Lines that hold more than white space."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
-                    lambda line: F.length(F.trim(F.translate(line, "\t\x0b\x0c\r", "    "))) > 0)
+                    lambda line: F.ltrim(line, F.lit(" \t\x0b\x0c\r")) != "")
 
 
 def _windows(df: DataFrame) -> DataFrame:
@@ -53,14 +53,15 @@ def remove_repeated_lines(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     df = df.drop("n_removed")
-    windows = _windows(df)
+    folder = f"{checkpoint_root(spark)}/line-windows-{uuid.uuid4().hex}"
+    _windows(df).write.parquet(f"{folder}/all")
+    windows = spark.read.parquet(f"{folder}/all")
     place = F.struct("doc_id", "text_hash", "at")
     firsts = (windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .filter("first < last").drop("last"))
     # Written so that a window found in a third of all documents can be split in the join below.
-    path = f"{checkpoint_root(spark)}/line-windows-{uuid.uuid4().hex}"
-    firsts.write.parquet(path)
-    firsts = spark.read.parquet(path)
+    firsts.write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
 
     later = windows.join(firsts, ["h1", "h2"]).filter(place > F.col("first"))
     marked = later.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("starts"))
@@ -70,11 +71,13 @@ def remove_repeated_lines(df: DataFrame) -> DataFrame:
     joined = df.join(marked, F.col("doc_id").eqNullSafe(F.col(id_name))
                      & (F.xxhash64("text") == F.col(hash_name)), "left")
 
-    lines = _lines(F.col("text"))
+    # Each step is a column of its own, worked out once and only for texts that lose lines.
+    lines, kept = free_name(joined, "lines"), free_name(joined, "kept")
+    hit = F.col(starts).isNotNull()
     covered = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW_LINES - 1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
+    cut = (joined.withColumn(lines, F.when(hit, _lines(F.col("text"))))
+           .withColumn(kept, F.when(hit, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered))))
     rest = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
-    hit = F.col(starts).isNotNull()
-    return (joined.withColumn("n_removed", F.when(hit, F.size(lines) - F.size(kept)).otherwise(0))
+    return (cut.withColumn("n_removed", F.when(hit, F.size(lines) - F.size(kept)).otherwise(0))
             .withColumn("text", F.when(hit, rest).otherwise(F.col("text")))
-            .drop(starts, hash_name, id_name))
+            .drop(starts, hash_name, id_name, lines, kept))
