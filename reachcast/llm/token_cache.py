@@ -53,6 +53,7 @@ class PieceEncoder:
         self.model = self.tokenizer.model
         self.byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self.alphabet = _Alphabet(self.tokenizer)
+        self.space = self.alphabet[32] if self.byte_level else " "
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -65,8 +66,12 @@ class PieceEncoder:
             if piece[:1] == "\n" and piece != "\n" and not piece[1].isspace():
                 return self._known("\n") + self._known(_BARE + piece[1:])
             if run := _LETTERS.fullmatch(piece):
-                ids = [token.id for token in self.model.tokenize((space + run[1]).translate(self.alphabet))]
-                return array("I", ids).tobytes() + (self._known(_BARE + run[2]) if run[2] else b"")
+                letters, rest = run.groups()
+                if rest:
+                    return self._known(letters if space else _BARE + letters) + self._known(_BARE + rest)
+                # ASCII letters stand for themselves.
+                unit = self.space * bool(space) + letters if letters.isascii() else (space + letters).translate(self.alphabet)
+                return array("I", [token.id for token in self.model.tokenize(unit)]).tobytes()
         return self._encode(space + piece)
 
     def _known(self, piece: str) -> bytes:
