@@ -69,7 +69,8 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageMode
     labelled = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(ORDER)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(sizes, "lang").filter(chance * F.col("texts") < sample_texts)
+    # One row per language, as the model itself has; sent along, the other texts are never shuffled.
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(chance * F.col("texts") < sample_texts)
     counted = sample.groupBy("lang").applyInPandas(_counts, "lang string, gram bigint, n bigint").toPandas()
     return _costs(counted)
 

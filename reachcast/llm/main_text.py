@@ -28,6 +28,7 @@ from reachcast.session import checkpoint_root
 TRAINING_PAGES = 600
 TREES = 30
 DEPTH = 5
+PAGES_AT_ONCE = 100
 
 
 @dataclass
@@ -94,13 +95,17 @@ def decode(parent: list[int], odds: np.ndarray) -> list[bool]:
     return kept
 
 
-def main_text(html: str | None, model: BlockModel) -> str:
-    """The text of the kept blocks, one line per block."""
-    page = Page(html or "")
-    if not page.texts:
-        return ""
-    kept = decode(page.parent, model.odds(np.array(node_features(page))))
-    return "\n".join(text for block, text in page.texts if kept[block])
+def main_texts(pages: list[str | None], model: BlockModel) -> list[str]:
+    """The text of each page's kept blocks, one line per block."""
+    parsed = [Page(html or "") for html in pages]
+    features = [node_features(page) for page in parsed]
+    # The trees run once over the blocks of all pages.
+    odds = np.split(model.odds(np.array([row for rows in features for row in rows])), np.cumsum([len(rows) for rows in features]))
+    texts = []
+    for page, own in zip(parsed, odds):
+        kept = decode(page.parent, own)
+        texts.append("\n".join(text for block, text in page.texts if kept[block]))
+    return texts
 
 
 def extract_main_text(df: DataFrame, model: BlockModel) -> DataFrame:
@@ -114,6 +119,9 @@ def extract_main_text(df: DataFrame, model: BlockModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def extracted(pages: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.as_py(), shared.value) for page in pages], pa.string())
+        found = []
+        for start in range(0, len(pages), PAGES_AT_ONCE):
+            found += main_texts(pages[start:start + PAGES_AT_ONCE].to_pylist(), shared.value)
+        return pa.array(found, pa.string())
 
     return df.withColumn("text", extracted("html")).withColumn("n_chars", F.length("text").cast("bigint"))
