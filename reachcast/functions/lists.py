@@ -1,10 +1,11 @@
 """Packed id lists: comma-separated decimal integers in one string.
 
-A list is valid when every comma-separated token, with surrounding spaces
+A list is valid when every comma-separated token, with surrounding white space
 trimmed, is an optionally signed run of decimal digits that fits a 64-bit
 integer. Every check is a native expression, so parsing stays inside
 generated code: each well-formed token is rewritten to one marker character
-and the result must read as one marker per token, and the 64-bit range is
+and the result must read as one marker per token (a list that holds the marker
+itself is no list of integers), and the 64-bit range is
 checked by a null-on-failure array cast that must keep every token.
 """
 
@@ -13,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One token: spaces, optional sign, digits, spaces.
-_TOKEN = r" *[+-]?[0-9]+ *"
+_WHITE = " \t\n\x0b\f\r"
+# One token: white space, optional sign, digits, white space.
+_TOKEN = r"[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*"
+_MARKER = "x"
 # Any digit run this long may overflow a 64-bit integer.
 _LONG_RUN = r"[0-9]{19}"
 
@@ -24,8 +27,8 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(packed: Column | str) -> Column:
-    """Tokens of the list, trimmed of spaces; null for a null list."""
-    return F.transform(F.split(_col(packed), ","), lambda t: F.trim(t))
+    """Tokens of the list, trimmed of white space; null for a null list."""
+    return F.transform(F.split(_col(packed), ","), lambda t: F.trim(t, F.lit(_WHITE)))
 
 
 def list_size(packed: Column | str) -> Column:
@@ -34,13 +37,14 @@ def list_size(packed: Column | str) -> Column:
 
 
 def _well_formed(c: Column) -> Column:
-    """Every token is spaces, an optional sign, digits and spaces."""
-    marked = F.regexp_replace(c, _TOKEN, "x")
-    return marked == F.concat_ws(",", F.array_repeat(F.lit("x"), list_size(c)))
+    """Every token is white space, an optional sign, digits and white space."""
+    marked = F.regexp_replace(c, _TOKEN, _MARKER)
+    wanted = F.concat_ws(",", F.array_repeat(F.lit(_MARKER), list_size(c)))
+    return ~F.contains(c, F.lit(_MARKER)) & (marked == wanted)
 
 
 def _as_bigints(c: Column, mode: str = "cast") -> Column:
-    parts = F.split(F.trim(c), " *, *")
+    parts = F.split(F.trim(c, F.lit(_WHITE)), r"[ \t\n\x0B\f\r]*,[ \t\n\x0B\f\r]*")
     return parts.try_cast("array<bigint>") if mode == "try" else parts.cast("array<bigint>")
 
 
@@ -54,7 +58,7 @@ def list_problem(packed: Column | str) -> Column:
     """'null', 'empty', 'bad_token' or null when the list parses."""
     c = _col(packed)
     return (F.when(c.isNull(), F.lit("null"))
-            .when(F.trim(c) == "", F.lit("empty"))
+            .when(F.trim(c, F.lit(_WHITE)) == "", F.lit("empty"))
             .when(~_well_formed(c) | ~_fits_bigint(c), F.lit("bad_token")))
 
 

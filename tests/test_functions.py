@@ -63,7 +63,7 @@ def test_list_parsing(spark):
              ("1,n/a", None, "bad_token"), ("", None, "empty"), ("  ", None, "empty"),
              (None, None, "null"), ("99999999999999999999", None, "bad_token"), ("-4", [-4], None),
              (" +7 , 8 ", [7, 8], None), ("1,,2", None, "bad_token"), ("1 2", None, "bad_token"),
-             ("\t1", None, "bad_token"), ("12\n", None, "bad_token"),
+             ("\t1", [1], None), ("12\n", [12], None), ("1,x", None, "bad_token"), ("x", None, "bad_token"),
              ("0000000000000000000001,3", [1, 3], None),
              ("9223372036854775807", [9223372036854775807], None),
              ("1,9223372036854775808", None, "bad_token"),
