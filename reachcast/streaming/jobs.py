@@ -8,6 +8,7 @@ files land, or after a stop, continues from the checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ def _touched(df: DataFrame, col: str) -> list:
 def _read_output(spark: SparkSession, out: str, columns: list[str], schema: str) -> DataFrame:
     try:
         return spark.read.parquet(out).select(*columns)
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -4,11 +4,9 @@ All streaming jobs share one shape:
 
 * The log is read with `readStream` from a folder of arriving Parquet files,
   with the fixed impression schema, in arrival (`received_at`) order.
-* Double-logged rows are dropped by Structured Streaming's own
-  deduplication, keyed on all five columns with a watermark on
-  `received_at`. Repeats carry the same `received_at`, so the watermark only
-  forgets a row once no repeat of it can still arrive, and the dedup state
-  stays bounded. State and source progress live in the query checkpoint.
+* Double-logged rows are dropped, however late the repeat: a batch keeps its
+  distinct rows that no earlier batch has stored for the same days. Only those
+  days are read, and every row that is new is processed, whenever it arrives.
 * Each micro-batch is handed to `foreachBatch`, which writes the batch's
   contribution (a delta) under a folder named by the batch id, then
   recomputes only the keys the batch touched and rewrites their partitions
@@ -22,26 +20,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast import schemas
-
-# How far behind the newest arrival a repeat of a row may still show up.
-REPEAT_WINDOW = "1 hour"
-
+from reachcast.functions.time import day_number
 
 def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The arriving impression files as a stream, with double-logged rows removed."""
+    """The arriving impression files as a stream."""
     reader = spark.readStream.schema(schemas.IMPRESSIONS).option("pathGlobFilter", "*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
-    # Watermarks need a session-zone timestamp; it mirrors received_at one to one.
-    return (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", REPEAT_WINDOW)
-            .dropDuplicates(["hour", "cpm", "publisher", "user_id", "received_at", "_arrival"])
-            .drop("_arrival"))
+    return reader.parquet(landing)
+
+
+def new_rows(batch: DataFrame, stored: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a batch that no earlier one had; they are added to `stored`."""
+    spark = batch.sparkSession
+    names = schemas.IMPRESSIONS.fieldNames()
+    rows = batch.select(*names).distinct().withColumn("day", day_number("hour"))
+    days = [row["day"] for row in rows.select("day").distinct().collect()]
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in schemas.IMPRESSIONS), "day bigint"])
+    earlier = read_deltas(spark, stored, schema).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
+    earlier = earlier.select(*[F.col(name).alias(f"_{name}") for name in names])
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
+    write_delta(rows.join(earlier, same, "left_anti"), stored, batch_id, ["day"])
+    return spark.read.schema(schemas.IMPRESSIONS).parquet(f"{stored}/batch={batch_id}")
 
 
 def write_delta(batch: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -56,7 +61,9 @@ def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All delta rows written so far (empty before the first batch)."""
     try:
         return spark.read.schema(f"{schema}, batch long").parquet(path)
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch long")
 
 
@@ -77,7 +84,7 @@ def run_stream(spark: SparkSession, landing: str, checkpoint: str,
     done = {"n": 0}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(batch, batch_id)
+        handle_batch(new_rows(batch, f"{checkpoint}-rows", batch_id), batch_id)
         done["n"] += 1
 
     stream = read_log_stream(spark, landing, files_per_batch)
