@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reachcast.functions.lists import list_problem, list_size
 from reachcast.functions.time import day_number
 from reachcast.operators.ordering import with_positions
-from reachcast.sources.clean import clean_users, distinct_impressions, valid_campaigns
+from reachcast.sources.clean import clean_users, distinct_impressions, parsed_campaigns, valid_campaigns
 
 
 def distinct_audience(campaigns: DataFrame) -> DataFrame:
@@ -67,13 +67,14 @@ def campaign_observed_reach(campaigns: DataFrame, impressions: DataFrame) -> Dat
 
 def campaign_audience_coverage(campaigns: DataFrame, impressions: DataFrame,
                                users: DataFrame) -> DataFrame:
-    """Per campaign: list entries, distinct ids, known ids and known ids with history."""
-    parsed = valid_campaigns(campaigns)
+    """Per campaign whose audience list parses: entries, distinct, known and seen ids."""
+    parsed = parsed_campaigns(campaigns).where(F.col("user_ids_problem").isNull())
     seen = impressions.select("user_id").distinct().withColumn("_seen", F.lit(True))
     known = (clean_users(users).select("user_id").join(seen, "user_id", "left")
              .select("user_id", F.lit(True).alias("_known"),
                      F.coalesce("_seen", F.lit(False)).alias("_hist")))
-    per_campaign = (distinct_audience(campaigns).join(known, "user_id", "left")
+    listed = parsed.select("campaign_id", F.explode(F.array_distinct("user_id_list")).alias("user_id"))
+    per_campaign = (listed.join(known, "user_id", "left")
                     .groupBy("campaign_id")
                     .agg(F.count(F.lit(1)).alias("n_distinct"),
                          F.count("_known").alias("n_known"),
@@ -120,9 +121,10 @@ def approx_campaign_placement_reach(campaigns: DataFrame, impressions: DataFrame
 
     Each hour range is covered by whole days plus the loose hours at either
     end, and the matching sketches are merged per campaign, so the work per
-    campaign grows with days and listed publishers, not with impressions.
+    campaign grows with days and listed publishers, not with impressions. Only
+    the publisher list has to parse.
     """
-    parsed = valid_campaigns(campaigns)
+    parsed = parsed_campaigns(campaigns).where(F.col("publishers_problem").isNull())
     slots = parsed.select(
         "campaign_id", F.explode(F.array_distinct("publisher_ids")).alias("publisher"),
         F.col("hour_start").alias("s"), F.col("hour_end").alias("e"))

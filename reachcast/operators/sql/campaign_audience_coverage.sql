@@ -5,8 +5,7 @@ v AS (SELECT campaign_id, cpm, hour_start, hour_end, audience_size, publishers,
              list_transform(ptoks, lambda x: TRY_CAST(x AS BIGINT)) AS pubs,
              list_transform(utoks, lambda x: TRY_CAST(x AS BIGINT)) AS uids
       FROM c0
-      WHERE publishers IS NOT NULL AND trim(publishers) <> '' AND user_ids IS NOT NULL AND trim(user_ids) <> ''
-        AND list_bool_and(list_transform(ptoks, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
+      WHERE user_ids IS NOT NULL AND trim(user_ids) <> ''
         AND list_bool_and(list_transform(utoks, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))),
 imp AS (SELECT DISTINCT hour, cpm, publisher, user_id, received_at FROM impressions),
 usr AS (SELECT user_id, any_value(sex) AS sex, any_value(age) AS age, any_value(city_id) AS city_id

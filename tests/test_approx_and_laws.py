@@ -44,12 +44,10 @@ def test_approx_campaign_placement_reach(spark, folder):
     root = data_dir(folder)
     exact = duck(root, """
         WITH c AS (SELECT campaign_id, hour_start, hour_end,
-                          list_transform(string_split(publishers, ','), lambda x: trim(x)) AS pt,
-                          list_transform(string_split(user_ids, ','), lambda x: trim(x)) AS ut FROM campaigns
-                   WHERE publishers IS NOT NULL AND trim(publishers) <> '' AND user_ids IS NOT NULL AND trim(user_ids) <> ''),
+                          list_transform(string_split(publishers, ','), lambda x: trim(x)) AS pt FROM campaigns
+                   WHERE publishers IS NOT NULL AND trim(publishers) <> ''),
         v AS (SELECT campaign_id, hour_start, hour_end, list_transform(pt, lambda x: TRY_CAST(x AS BIGINT)) AS pubs FROM c
-              WHERE list_bool_and(list_transform(pt, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
-                AND list_bool_and(list_transform(ut, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL)))
+              WHERE list_bool_and(list_transform(pt, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL)))
         SELECT v.campaign_id, count(DISTINCT i.user_id) FROM v LEFT JOIN impressions i
           ON list_contains(v.pubs, i.publisher) AND i.hour BETWEEN v.hour_start AND v.hour_end
         GROUP BY 1""")
