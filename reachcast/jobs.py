@@ -316,8 +316,8 @@ def load_impressions(spark: SparkSession, root: str) -> DataFrame:
 
     out = work_path(spark, root, "tables", "impressions")
     report = etl.load_impressions(_raw(spark, root, "impressions"), out)
-    spark.sparkContext.setJobDescription(
-        f"load_impressions: {report.rows_read} rows read, {report.repeats_removed} repeats removed")
+    spark.createDataFrame([(report.rows_read, report.repeats_removed)], "rows_read bigint, repeats_removed bigint") \
+        .write.mode("overwrite").parquet(work_path(spark, root, "reports", "impressions"))
     return etl.read_clean_impressions(spark, out)
 
 

@@ -43,14 +43,18 @@ def load_impressions(raw: DataFrame, out: str) -> LoadReport:
     tasks instead of every task writing a file for every day.
     """
     log = bind_schema(raw, schemas.IMPRESSIONS)
-    n = log.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    clean = (log.repartitionByRange(int(n), "hour", "publisher", "user_id", "received_at", "cpm")
+    clean = (log.repartitionByRange("hour", "publisher", "user_id", "received_at", "cpm")
              .dropDuplicates()
              .withColumn("day", day_number("hour")))
-    clean.write.mode("overwrite").partitionBy("day").parquet(out)
-    read = log.count()
-    written = log.sparkSession.read.parquet(out).count()
-    return LoadReport(read, written)
+    _replace(clean, out, "day")
+    # Both counts come from file footers.
+    return LoadReport(log.count(), log.sparkSession.read.parquet(out).count())
+
+
+def _replace(df: DataFrame, out: str, partition_by: str) -> None:
+    """Write a partitioned table anew: partitions of an earlier run that `df` lacks go too."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(partition_by).parquet(out))
 
 
 def read_clean_impressions(spark: SparkSession, path: str) -> DataFrame:
@@ -104,8 +108,9 @@ def load_answers(raw: DataFrame, campaigns: DataFrame, out: str, rejected: str)
 def load_forecasts(raw: DataFrame, out: str) -> DataFrame:
     """Write distinct forecasts with NaN made null, partitioned by run_id."""
     clean = clean_forecasts(bind_schema(raw, schemas.FORECASTS))
-    clean.write.mode("overwrite").partitionBy("run_id").parquet(out)
-    return bind_schema(raw.sparkSession.read.parquet(out), schemas.FORECASTS)
+    _replace(clean, out, "run_id")
+    # With the schema given, a run named 007 stays a string.
+    return bind_schema(raw.sparkSession.read.schema(schemas.FORECASTS).parquet(out), schemas.FORECASTS)
 
 
 def merge_users(existing: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,4 +169,4 @@ def export_forecast(forecasts: DataFrame, run_id: str, path: str) -> DataFrame:
     run = (bind_schema(forecasts, schemas.FORECASTS).where(F.col("run_id") == run_id)
            .distinct().drop("run_id"))
     write_tsv(run, path, ["campaign_id"], schemas.TARGETS)
-    return run
+    return run.orderBy("campaign_id")

@@ -6,9 +6,10 @@ target a model is fitted on the other folds and scores the held-out fold.
 The k models per target form the forecasting ensemble.
 
 Fitted ensembles are kept in a model store under the shared checkpoint
-folder, keyed by a content hash of the training table and the settings, so
+folder, keyed by a hash of the labelled campaigns and the settings, so
 jobs that need the same models (scoring, importances, forecasts) load them
-instead of refitting, and a changed input or setting always trains afresh.
+instead of refitting. New impressions leave a saved ensemble as it is; other
+labels or settings train another one.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from reachcast.functions.time import CYCLIC
 from reachcast.functions.transforms import DEFAULT_LAMBDA
 from reachcast.operators.evaluation import EPSILON, headline_score, log_error
-from reachcast.operators.labels import label_problem
 from reachcast.plans.model import (BoostingParams, Manifest, add_transformed_labels, assign_folds,
                                    fit_all, label_column, load_ensemble, reach_pipeline,
                                    save_ensemble, to_share)
@@ -35,12 +35,12 @@ from reachcast.session import checkpoint_root
 def labelled_features(features: DataFrame, answers: DataFrame, valid_only: bool = True) -> DataFrame:
     """Campaign features joined to their distinct label row.
 
-    With `valid_only`, label rows with shares outside [0, 1] or out of order
-    are left out of training.
+    With `valid_only`, label rows with a share outside [0, 1] are left out of
+    training; shares that are out of order stay.
     """
     a = distinct_answers(answers)
     if valid_only:
-        a = a.where(label_problem().isNull())
+        a = a.where(F.least(*TARGETS).between(0, 1) & F.greatest(*TARGETS).between(0, 1))
     return features.join(a, "campaign_id", "inner")
 
 
@@ -53,25 +53,21 @@ def training_frame(features: DataFrame, answers: DataFrame, lmbda: float, k: int
                    seed: int = 42, valid_only: bool = True) -> DataFrame:
     """Labelled features with folds and transformed labels, persisted for all fits.
 
-    The table is cut into partitions of about ROWS_PER_PARTITION rows.
+    The table is dealt into partitions of about ROWS_PER_PARTITION rows by campaign.
     """
     frame = add_transformed_labels(
-        assign_folds(labelled_features(features, answers, valid_only), k, seed), lmbda).persist()
-    rows = frame.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    if parts < frame.rdd.getNumPartitions():
-        sized = frame.coalesce(parts)
-    else:
-        sized = frame.repartition(parts, "campaign_id")
-    sized = sized.persist()
-    sized.count()
-    frame.unpersist()
-    return sized
+        assign_folds(labelled_features(features, answers, valid_only), k, seed), lmbda)
+    parts = -(-answers.count() // ROWS_PER_PARTITION)
+    return frame.repartition(max(1, parts), "campaign_id").persist()
 
 
 def fingerprint(frame: DataFrame, *settings) -> str:
-    """Content hash of the training rows plus the settings that shape a model."""
-    cols = ["campaign_id", *FEATURES, *TARGETS]
+    """Hash of the labelled campaigns and the settings that shape a model.
+
+    Features are left out: they follow the log, and a saved ensemble is meant to
+    forecast from today's log without being trained again.
+    """
+    cols = ["campaign_id", *TARGETS]
     row = frame.select(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
                        F.count(F.lit(1)).alias("n")).first()
     text = f"{row['h']}:{row['n']}:" + ":".join(str(s) for s in settings)
