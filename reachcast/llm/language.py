@@ -113,7 +113,7 @@ def _costs(counted: pd.DataFrame) -> LanguageModel:
     longest = np.zeros((size,) * ORDER, np.int32)
     for context in known:  # short ones first, so longer ones replace them
         longest[(...,) + context if context else ...] = number[context]
-    return LanguageModel(languages, symbol, longest.reshape(-1), cost.reshape(-1, len(languages)))
+    return LanguageModel(languages, symbol, longest.reshape(-1), cost.reshape(len(known) * size, len(languages)))
 
 
 def _suffix(context: tuple, number: dict[tuple, int]) -> tuple:

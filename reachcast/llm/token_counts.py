@@ -50,7 +50,8 @@ def frequent_words(df: DataFrame, words: int = TABLE_WORDS) -> list[bytes]:
                 if len(found) > MAX_WORDS:
                     found = Counter(dict(heapq.nlargest(words, found.items(), key=lambda x: x[1])))
         top = heapq.nlargest(words, found.items(), key=lambda x: x[1])
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
+        columns = [pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
     proposed = df.select("text").mapInArrow(count, "word binary, n bigint").filter("n > 1")
     top = proposed.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)

@@ -26,6 +26,10 @@ _AROUND = {
     "share": ("div class='share'", "ul class='social'", "div class='tags'", "p class='byline'"),
 }
 
+# How often each kind stands before and after the main text.
+_ABOVE = {"head": 0.5, "menu": 0.8, "notice": 0.3, "ad": 0.4, "form": 0.2}
+_BELOW = {"comments": 0.4, "side": 0.5, "ad": 0.3, "form": 0.2, "notice": 0.2, "menu": 0.2, "foot": 0.8}
+
 
 def _text(random: Random, words: int) -> str:
     made = ["".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words)]
@@ -47,7 +51,11 @@ def _extra(random: Random, kind: str) -> str:
         inner = inner if item == "li" else f"<h3>{_text(random, 1)}</h3>{inner}"
     elif kind in ("menu", "share") or kind in ("side", "foot") and random.random() < 0.6:
         links = [f"<a href='/'>{_text(random, random.randint(1, 4))}</a>" for _ in range(random.randint(2, 12))]
-        inner = "".join(f"<li>{x}</li>" for x in links) if item == "li" else f"<ul>{''.join(f'<li>{x}</li>' for x in links)}</ul>" if random.random() < 0.6 else " ".join(links)
+        listed = "".join(f"<li>{x}</li>" for x in links)
+        if item == "li":
+            inner = listed
+        else:
+            inner = f"<ul>{listed}</ul>" if random.random() < 0.6 else " ".join(links)
     elif kind == "head":
         inner = f"<h1>{_text(random, 2)}</h1><p>{_text(random, random.randint(2, 8))}</p>"
     else:
@@ -81,7 +89,7 @@ def training_page(seed: int) -> str:
     main = _tagged(random.choice(_MAIN), "".join(parts))
     if random.random() < 0.3:
         main = _tagged(random.choice(("div", "main", "div class='wrapper'", "div class='container'")), main)
-    top = [_extra(random, kind) for kind, chance in (("head", 0.5), ("menu", 0.8), ("notice", 0.3), ("ad", 0.4), ("form", 0.2)) if random.random() < chance]
-    end = [_extra(random, kind) for kind, chance in (("comments", 0.4), ("side", 0.5), ("ad", 0.3), ("form", 0.2), ("notice", 0.2), ("menu", 0.2), ("foot", 0.8)) if random.random() < chance]
+    top = [_extra(random, kind) for kind, chance in _ABOVE.items() if random.random() < chance]
+    end = [_extra(random, kind) for kind, chance in _BELOW.items() if random.random() < chance]
     random.shuffle(top)
     return f"<html><head><title>{_text(random, 4)}</title></head><body>{''.join(top)}{main}{''.join(end)}</body></html>"
