@@ -18,8 +18,8 @@ import re
 from array import array
 from functools import lru_cache
 
-# Pieces kept per Python worker, 100 to 200 bytes each.
-MAX_PIECES = 600_000
+# Pieces in each of the cache's two generations, 100 to 200 bytes each.
+GENERATION = 450_000
 _RUN = re.compile(r"\s[ \n]")
 # Marks a piece without the space before it.
 _BARE = "\0"
@@ -38,6 +38,17 @@ class _Alphabet(dict):
         return self[code]
 
 
+class _Pieces(dict):
+    """Ids by piece. A piece not found is taken from the generation before, or encoded."""
+
+    def __init__(self, encode, older: dict):
+        self.encode, self.older = encode, older
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.older.get(piece) or self.encode(piece)
+        return ids
+
+
 class PieceEncoder:
     """Token ids as bytes, four per id, little-endian."""
 
@@ -49,7 +60,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = _Pieces(self._piece, {})
         self.model = self.tokenizer.model
         self.byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self.alphabet = _Alphabet(self.tokenizer)
@@ -64,33 +75,27 @@ class PieceEncoder:
         piece = piece.removeprefix(_BARE)
         if self.byte_level:
             if piece[:1] == "\n" and piece != "\n" and not piece[1].isspace():
-                return self._known("\n") + self._known(_BARE + piece[1:])
+                return self.pieces["\n"] + self.pieces[_BARE + piece[1:]]
             if run := _LETTERS.fullmatch(piece):
                 letters, rest = run.groups()
                 if rest:
-                    return self._known(letters if space else _BARE + letters) + self._known(_BARE + rest)
+                    return self.pieces[letters if space else _BARE + letters] + self.pieces[_BARE + rest]
                 # ASCII letters stand for themselves.
                 unit = self.space * bool(space) + letters if letters.isascii() else (space + letters).translate(self.alphabet)
                 return array("I", [token.id for token in self.model.tokenize(unit)]).tobytes()
         return self._encode(space + piece)
 
-    def _known(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            self.pieces[piece] = self._piece(piece)
-        return self.pieces[piece]
-
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, without begin or end tokens."""
         if _RUN.search(text) or _BARE in text or any(x in text for x in self.special):
             return self._encode(text)
         pieces = text.replace("\n", " \n").split(" ")
         pieces[0] = _BARE + pieces[0]
-        try:
-            return b"".join(map(self.pieces.__getitem__, pieces))
-        except KeyError:
-            if len(self.pieces) > MAX_PIECES:
-                self.pieces.clear()
-            return b"".join(map(self._known, pieces))
+        if len(self.pieces) > GENERATION:
+            # What is still in use moves over as it is met; the rest is forgotten next time.
+            self.pieces.older = {}
+            self.pieces = _Pieces(self._piece, self.pieces)
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
 
 @lru_cache(2)
