@@ -57,7 +57,8 @@ def token_pieces(df: DataFrame, tokenizer_json: str, end_id: int, limit: int = S
 
     made = ["piece", "start", "length", "ids_crc32"]
     cut_up = df.drop(*made).withColumn("text", text_column(df)).withColumn("_pieces", pieces("text")).drop("text")
-    return cut_up.withColumn("_pieces", F.explode("_pieces")).select("*", *[f"_pieces.{x}" for x in made]).drop("_pieces")
+    # For a plain explode Spark would encode every text a second time, to filter empty lists.
+    return cut_up.withColumn("_pieces", F.explode_outer("_pieces")).select("*", *[f"_pieces.{x}" for x in made]).drop("_pieces")
 
 
 def _best_fit(sizes: np.ndarray, limit: int) -> np.ndarray:
