@@ -195,6 +195,16 @@ def campaign_observed_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.campaign_observed_reach(c, i)
 
 
+def campaign_publisher_contribution(spark: SparkSession, root: str) -> DataFrame:
+    c, i = _t(spark, root, "campaigns", "impressions")
+    return reach.campaign_publisher_contribution(c, i)
+
+
+def campaign_bid_for_reach(spark: SparkSession, root: str) -> DataFrame:
+    c, i = _t(spark, root, "campaigns", "impressions")
+    return reach.campaign_bid_for_reach(c, i)
+
+
 def campaign_reach_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
     c, i, f, a = _t(spark, root, "campaigns", "impressions", "forecasts", "answers")
     return evaluation.reach_vs_forecast(reach.campaign_observed_reach(c, i), f, a)

@@ -9,7 +9,7 @@ skew handling can split a hot user's rows across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.functions.lists import list_problem, list_size
@@ -31,11 +31,10 @@ def exposure_cells(impressions: DataFrame) -> DataFrame:
             .agg(F.collect_list("cpm").alias("cpms")))
 
 
-def campaign_exposures(campaigns: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Per campaign and distinct listed user: k = qualifying distinct impressions.
+def listed_exposures(campaigns: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Exposure cells of each campaign's listed users on its publishers in its hours.
 
-    An impression qualifies when its publisher is listed, hour_start <= hour
-    <= hour_end and its price is known and at most the campaign's price.
+    Columns: campaign_id, user_id, publisher, cpms and the campaign's own price `_bid`.
     """
     parsed = valid_campaigns(campaigns)
     members = parsed.select(
@@ -44,11 +43,20 @@ def campaign_exposures(campaigns: DataFrame, impressions: DataFrame) -> DataFram
         F.col("hour_start").alias("_s"), F.col("hour_end").alias("_e"),
         F.col("cpm").alias("_bid"))
     cells = exposure_cells(impressions)
-    hits = (members.join(cells, "user_id", "inner")
+    return (members.join(cells, "user_id", "inner")
             .where(F.array_contains(F.col("_pubs"), F.col("publisher"))
                    & (F.col("hour") >= F.col("_s")) & (F.col("hour") <= F.col("_e")))
-            .select("campaign_id", "user_id",
-                    F.size(F.filter("cpms", lambda c: c <= F.col("_bid"))).alias("_k")))
+            .select("campaign_id", "user_id", "publisher", "cpms", "_bid"))
+
+
+def campaign_exposures(campaigns: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Per campaign and distinct listed user: k = qualifying distinct impressions.
+
+    An impression qualifies when its publisher is listed, hour_start <= hour
+    <= hour_end and its price is known and at most the campaign's price.
+    """
+    hits = listed_exposures(campaigns, impressions).select(
+        "campaign_id", "user_id", F.size(F.filter("cpms", lambda c: c <= F.col("_bid"))).alias("_k"))
     return hits.groupBy("campaign_id", "user_id").agg(F.sum("_k").alias("k"))
 
 
@@ -65,6 +73,54 @@ def campaign_observed_reach(campaigns: DataFrame, impressions: DataFrame) -> Dat
           for i, name in ((1, "at_least_one"), (2, "at_least_two"), (3, "at_least_three"))])
 
 
+def campaign_publisher_contribution(campaigns: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Per campaign and listed publisher: users reached there, and reached nowhere else.
+
+    Each reached user keeps the set of publishers that reached them, which is at
+    most the campaign's list. Publishers that reached nobody count zero.
+    """
+    reached = (listed_exposures(campaigns, impressions)
+               .where(F.array_min("cpms") <= F.col("_bid"))
+               .groupBy("campaign_id", "user_id").agg(F.collect_set("publisher").alias("_on"))
+               .select("campaign_id", F.explode("_on").alias("publisher"),
+                       (F.size("_on") == 1).alias("_only"))
+               .groupBy("campaign_id", "publisher")
+               .agg(F.count(F.lit(1)).alias("_n"), F.count_if("_only").alias("_n_only")))
+    listed = valid_campaigns(campaigns).select(
+        "campaign_id", F.explode(F.array_distinct("publisher_ids")).alias("publisher"))
+    return (listed.join(reached, ["campaign_id", "publisher"], "left")
+            .select("campaign_id", "publisher", F.coalesce("_n", F.lit(0)).alias("n_reached"),
+                    F.coalesce("_n_only", F.lit(0)).alias("n_only_here")))
+
+
+def campaign_bid_for_reach(campaigns: DataFrame, impressions: DataFrame) -> DataFrame:
+    """The lowest bids that reach half, nine tenths and all of each reachable audience.
+
+    A listed user costs the lowest price of their impressions on the campaign's
+    publishers in its hours. Users are counted per price first, so the running
+    count goes over a campaign's distinct prices, not over its audience.
+    """
+    prices = (listed_exposures(campaigns, impressions)
+              .select("campaign_id", "user_id", F.array_min("cpms").alias("price"))
+              .groupBy("campaign_id", "user_id").agg(F.min("price").alias("price"))
+              .where(~F.isnan("price"))
+              .groupBy("campaign_id", "price").agg(F.count(F.lit(1)).alias("n")))
+    campaign = Window.partitionBy("campaign_id")
+    counted = prices.select(
+        "campaign_id", "price", F.sum("n").over(campaign).alias("_all"),
+        F.sum("n").over(campaign.orderBy("price")).alias("_upto"))
+    bids = counted.groupBy("campaign_id").agg(
+        F.first("_all").alias("_n"),
+        F.min(F.when(2 * F.col("_upto") >= F.col("_all"), F.col("price"))).alias("bid_for_half"),
+        F.min(F.when(10 * F.col("_upto") >= 9 * F.col("_all"), F.col("price"))).alias("bid_for_nine_tenths"),
+        F.max("price").alias("bid_for_all"))
+    sizes = valid_campaigns(campaigns).select(
+        "campaign_id", F.size(F.array_distinct("user_id_list")).cast("bigint").alias("n_audience"))
+    return (sizes.join(bids, "campaign_id", "left")
+            .select("campaign_id", "n_audience", F.coalesce("_n", F.lit(0)).alias("n_reachable"),
+                    "bid_for_half", "bid_for_nine_tenths", "bid_for_all"))
+
+
 def campaign_audience_coverage(campaigns: DataFrame, impressions: DataFrame,
                                users: DataFrame) -> DataFrame:
     """Per campaign whose audience list parses: entries, distinct, known and seen ids."""

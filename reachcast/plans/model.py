@@ -121,6 +121,12 @@ def save_ensemble(models: dict[tuple[str, int], PipelineModel], manifest: Manife
         .write.mode("overwrite").text(f"{root}/manifest")
 
 
+def is_saved(spark: SparkSession, root: str) -> bool:
+    """Whether `root` holds a whole ensemble: its manifest is written last."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/manifest/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def read_manifest(spark: SparkSession, root: str) -> Manifest:
     return Manifest.from_json(spark.read.text(f"{root}/manifest").first()[0])
 

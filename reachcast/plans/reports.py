@@ -14,7 +14,8 @@ from reachcast.functions.transforms import DEFAULT_LAMBDA
 from reachcast.operators.evaluation import regression_metrics
 from reachcast.operators.features import campaign_features as build_features
 from reachcast.operators.histogram import equal_width_histogram
-from reachcast.plans.model import Manifest, label_column, load_ensemble, save_ensemble, score, blend
+from reachcast.plans.model import (BoostingParams, Manifest, blend, is_saved, label_column,
+                                   load_ensemble, save_ensemble, score)
 from reachcast.plans.training import (baseline_fold_scores, cross_validate, fit_on_all_rows,
                                       fold_scores, out_of_fold_wide, split_counts,
                                       training_frame, trimmed_refit)
@@ -197,6 +198,45 @@ def forecast_reach(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def load_named_ensemble(spark: SparkSession, root: str, name: str):
+    """Models of the ensemble saved as `name`; an unknown name is an error."""
+    path = work_path(spark, root, "ensembles", name)
+    if not is_saved(spark, path):
+        raise ValueError(f"no ensemble is saved as {name!r}")
+    return load_ensemble(spark, path, FEATURES, DEFAULT_LAMBDA)[1]
+
+
+def save_named_ensemble(spark: SparkSession, root: str, name: str, received_before: str,
+                        params: BoostingParams = BoostingParams()) -> None:
+    """Train on the log received before a time and save the ensemble as `name`."""
+    c, i, u, a = read_tables(spark, root, "campaigns", "impressions", "users", "answers")
+    cut = F.lit(received_before).cast(i.schema["received_at"].dataType)
+    features = build_features(c, i.where(F.col("received_at") < cut), u)
+    cross_validate(spark, training_frame(features, a, DEFAULT_LAMBDA), params=params,
+                   store=work_path(spark, root, "ensembles", name))
+
+
+def forecast_with_named_ensemble(spark: SparkSession, root: str, name: str = "first_month",
+                                 received_before: str = "2026-04-02 00:00:00",
+                                 params: BoostingParams = BoostingParams()) -> DataFrame:
+    """Forecast the campaigns without labels from today's log, with a saved ensemble.
+
+    The ensemble is trained once, from the log received before `received_before`.
+    Later runs load it by name, whatever has changed in the tables since. The
+    forecasts are also written as one tab-separated file.
+    """
+    if not is_saved(spark, work_path(spark, root, "ensembles", name)):
+        save_named_ensemble(spark, root, name, received_before, params)
+    models = load_named_ensemble(spark, root, name)
+    c, i, u, a = read_tables(spark, root, "campaigns", "impressions", "users", "answers")
+    new = c.join(a.select("campaign_id"), "campaign_id", "left_anti")
+    out = (blend(models, build_features(new, i, u), DEFAULT_LAMBDA)
+           .select("campaign_id", F.lit(name).alias("ensemble"), *TARGETS).persist())
+    write_tsv(out, work_path(spark, root, f"forecast-{name}.tsv"), ["campaign_id"],
+              ["campaign_id", *TARGETS])
+    return out
+
+
 def score_campaigns(spark: SparkSession, root: str, target: str = "at_least_one",
                     member: int = 0) -> DataFrame:
     """Raw output (transformed space) of one saved model for every campaign."""

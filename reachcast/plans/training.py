@@ -25,7 +25,7 @@ from reachcast.functions.time import CYCLIC
 from reachcast.functions.transforms import DEFAULT_LAMBDA
 from reachcast.operators.evaluation import EPSILON, headline_score, log_error
 from reachcast.plans.model import (BoostingParams, Manifest, add_transformed_labels, assign_folds,
-                                   fit_all, label_column, load_ensemble, reach_pipeline,
+                                   fit_all, is_saved, label_column, load_ensemble, reach_pipeline,
                                    save_ensemble, to_share)
 from reachcast.schemas import TARGETS
 from reachcast.sources.clean import distinct_answers
@@ -78,29 +78,21 @@ def store_path(spark: SparkSession, key: str) -> str:
     return f"{checkpoint_root(spark)}/reachcast/model-store/{key}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/manifest").first()
-        spark.read.parquet(f"{path}/out_of_fold").limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def cross_validate(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAULT_LAMBDA,
                    targets: list[str] = TARGETS, k: int = 5,
                    params: BoostingParams = BoostingParams(), harmonics: str = CYCLIC,
-                   workers: int = 16) -> tuple[str, dict[tuple[str, int], PipelineModel]]:
+                   workers: int = 16, store: str | None = None) -> tuple[str, dict[tuple[str, int], PipelineModel]]:
     """Fit (or load) one model per target and fold; return the store folder and models.
 
     The store folder also holds `out_of_fold`: campaign_id, fold, target,
-    prediction (transformed space) and p (label space, unclipped).
+    prediction (transformed space) and p (label space, unclipped). It is `store`
+    where given, else a folder found by labels and settings.
     """
-    key = fingerprint(frame, lmbda, tuple(targets), k, asdict(params), harmonics)
-    path = store_path(spark, key)
+    path = store or store_path(
+        spark, fingerprint(frame, lmbda, tuple(targets), k, asdict(params), harmonics))
     manifest = Manifest(lmbda=lmbda, harmonics=harmonics, targets=list(targets), folds=k,
                         params=asdict(params))
-    if _exists(spark, path):
+    if is_saved(spark, path):
         return path, load_ensemble(spark, path)[1]
 
     def fit(target: str, fold: int):
@@ -193,15 +185,13 @@ def fit_on_all_rows(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAUL
     rows = frame if rows is None else rows
     key = fingerprint(rows, lmbda, tuple(targets), tag, asdict(params))
     path = store_path(spark, key)
-    try:
-        return {t: PipelineModel.load(f"{path}/models/{t}/member=0") for t in targets}
-    except Exception:
-        pass
+    if is_saved(spark, path):
+        return {t: m for (t, _), m in load_ensemble(spark, path)[1].items()}
     fitted = fit_all([(t,) for t in targets],
                      lambda t: reach_pipeline(label_column(t), params).fit(rows), workers)
     models = dict(zip(targets, fitted))
-    for t, m in models.items():
-        m.write().overwrite().save(f"{path}/models/{t}/member=0")
+    manifest = Manifest(lmbda=lmbda, targets=list(targets), folds=1, params=asdict(params))
+    save_ensemble({(t, 0): m for t, m in models.items()}, manifest, path, spark)
     return models
 
 
