@@ -14,6 +14,7 @@ from reachcast import schemas
 from reachcast.functions.time import COMPOUNDED, CYCLIC
 from reachcast.operators import (ensemble, evaluation, features, histogram, labels,
                                  profiles, reach, traffic)
+from reachcast.session import work_path
 from reachcast.sources.clean import valid_campaigns
 from reachcast.sources.tables import read_table, read_tables
 
@@ -22,11 +23,18 @@ def _t(spark: SparkSession, root: str, *names: str):
     return read_tables(spark, root, *names) if len(names) > 1 else read_table(spark, root, names[0])
 
 
+def _write(spark: SparkSession, root: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a job's table to the working folder, replacing an earlier one, and read it back."""
+    path = work_path(spark, root, name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Campaign features -----------------------------------------------------------
 
 def campaign_features(spark: SparkSession, root: str) -> DataFrame:
     c, i, u = _t(spark, root, "campaigns", "impressions", "users")
-    return features.campaign_features(c, i, u, CYCLIC)
+    return _write(spark, root, "campaign_features", features.campaign_features(c, i, u, CYCLIC))
 
 
 def campaign_features_compounded(spark: SparkSession, root: str) -> DataFrame:
@@ -63,19 +71,20 @@ def campaign_publisher_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_feature_summary(spark: SparkSession, root: str) -> DataFrame:
-    return features.feature_summary(campaign_features(spark, root))
+    c, i, u = _t(spark, root, "campaigns", "impressions", "users")
+    return features.feature_summary(features.campaign_features(c, i, u, CYCLIC))
 
 
 # Profiles and impression views -------------------------------------------------
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     i, u = _t(spark, root, "impressions", "users")
-    return profiles.user_profiles(i, u)
+    return _write(spark, root, "user_profiles", profiles.user_profiles(i, u))
 
 
 def publisher_profiles(spark: SparkSession, root: str) -> DataFrame:
     i, u = _t(spark, root, "impressions", "users")
-    return profiles.publisher_profiles(i, u)
+    return _write(spark, root, "publisher_profiles", profiles.publisher_profiles(i, u))
 
 
 def user_daily_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +313,8 @@ def member_score_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_list_validation(spark: SparkSession, root: str) -> DataFrame:
-    return reach.campaign_list_validation(_t(spark, root, "campaigns"))
+    report = reach.campaign_list_validation(_t(spark, root, "campaigns"))
+    return _write(spark, root, "campaign_list_validation", report)
 
 
 # Loading and export -------------------------------------------------------------------
@@ -322,8 +332,6 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_impressions(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate the raw log into the clean impression table and read it back."""
     from reachcast.plans import etl
-    from reachcast.session import work_path
-
     out = work_path(spark, root, "tables", "impressions")
     report = etl.load_impressions(_raw(spark, root, "impressions"), out)
     spark.createDataFrame([(report.rows_read, report.repeats_removed)], "rows_read bigint, repeats_removed bigint") \
@@ -333,16 +341,12 @@ def load_impressions(spark: SparkSession, root: str) -> DataFrame:
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
     from reachcast.plans import etl
-    from reachcast.session import work_path
-
     return etl.load_users(_raw(spark, root, "users"), work_path(spark, root, "tables", "users"),
                           work_path(spark, root, "quarantine", "users"))
 
 
 def load_campaigns(spark: SparkSession, root: str) -> DataFrame:
     from reachcast.plans import etl
-    from reachcast.session import work_path
-
     return etl.load_campaigns(_raw(spark, root, "campaigns"),
                               work_path(spark, root, "tables", "campaigns"),
                               work_path(spark, root, "quarantine", "campaigns"))
@@ -350,8 +354,6 @@ def load_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def load_answers(spark: SparkSession, root: str) -> DataFrame:
     from reachcast.plans import etl
-    from reachcast.session import work_path
-
     return etl.load_answers(_raw(spark, root, "answers"), _raw(spark, root, "campaigns"),
                             work_path(spark, root, "tables", "answers"),
                             work_path(spark, root, "quarantine", "answers"))
@@ -359,16 +361,12 @@ def load_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def load_forecasts(spark: SparkSession, root: str) -> DataFrame:
     from reachcast.plans import etl
-    from reachcast.session import work_path
-
     return etl.load_forecasts(_raw(spark, root, "forecasts"),
                               work_path(spark, root, "tables", "forecasts"))
 
 
 def export_forecast(spark: SparkSession, root: str) -> DataFrame:
     from reachcast.plans import etl
-    from reachcast.session import work_path
-
     return etl.export_forecast(_raw(spark, root, "forecasts"), SUBMISSION_RUN,
                                work_path(spark, root, "submission.tsv"))
 
@@ -380,8 +378,6 @@ def impressions_by_hour(spark: SparkSession, root: str) -> DataFrame:
     scan it in order.
     """
     from reachcast.operators.ordering import with_positions
-    from reachcast.session import work_path
-
     order = ["hour", "received_at", "publisher", "user_id", "cpm"]
     ranked = with_positions(_t(spark, root, "impressions"), order, "rank", base=1).select(
         "rank", "hour", "cpm", "publisher", "user_id", "received_at")

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from reachcast import jobs
 from reachcast.plans import etl
 from reachcast.plans.score_files import score_forecast_file
 from reachcast.schemas import FORECASTS, IMPRESSIONS, TARGETS
@@ -57,3 +59,14 @@ def test_stream_keeps_rows_that_arrive_days_late(spark, tmp_path):
     arrive("late", [(40, 2.0, 1, 3, "2026-03-03 17:00:00"), (100, None, 1, 2, "2026-03-06 05:00:00")])
     table = stream.append_impressions(spark, landing, f"{run}/table", f"{run}/state")
     assert sorted(r["user_id"] for r in table.collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("name", ["user_profiles", "publisher_profiles", "campaign_features",
+                                  "campaign_list_validation"])
+def test_tables_are_written(spark, name):
+    root = data_dir("odd")
+    getattr(jobs, name)(spark, root)
+    table = getattr(jobs, name)(spark, root)  # a second run replaces the first one's rows
+    stored = spark.read.parquet(work_path(spark, root, name))
+    assert stored.columns == table.columns
+    assert stored.count() == table.count() > 0
