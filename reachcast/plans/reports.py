@@ -2,11 +2,14 @@
 
 Each function takes `(spark, root)` like the jobs in `reachcast.jobs`.
 Features are computed once per job and persisted; fitted ensembles come from
-the model store (see `reachcast.plans.training`).
+the model store (see `reachcast.plans.training`). Training jobs fit anew once a
+table has changed. Forecasts load the ensemble saved under a name, whatever has
+changed in the tables since.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +17,10 @@ from reachcast.functions.transforms import DEFAULT_LAMBDA
 from reachcast.operators.evaluation import regression_metrics
 from reachcast.operators.features import campaign_features as build_features
 from reachcast.operators.histogram import equal_width_histogram
-from reachcast.plans.model import (BoostingParams, Manifest, blend, is_saved, label_column,
-                                   load_ensemble, save_ensemble, score)
-from reachcast.plans.training import (baseline_fold_scores, cross_validate, fit_on_all_rows,
-                                      fold_scores, out_of_fold_wide, split_counts,
+from reachcast.plans.model import (BoostingParams, Manifest, blend, label_column, load_ensemble,
+                                   save_ensemble, score)
+from reachcast.plans.training import (baseline_fold_scores, content_hash, cross_validate,
+                                      fit_on_all_rows, fold_scores, out_of_fold_wide, split_counts,
                                       training_frame, trimmed_refit)
 from reachcast.schemas import FEATURES, TARGETS
 from reachcast.session import work_path
@@ -28,23 +31,33 @@ from reachcast.sources.tsv import write_tsv
 EXPLORATION_LAMBDA = 0.26
 # Candidate lambdas: the production value first; lambda <= 0 means untransformed.
 LAMBDA_CANDIDATES = [0.23, 0.1, 0.26, -1.0]
+# Name of the ensemble that training saves and forecasts load.
+CURRENT = "current"
 
 
 def campaign_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    # Features that an earlier job of this session persisted may be of older files.
+    spark.catalog.refreshByPath(root)
     c, i, u = read_tables(spark, root, "campaigns", "impressions", "users")
     return build_features(c, i, u).persist()
 
 
+def _inputs(spark: SparkSession, root: str) -> str:
+    return content_hash(*read_tables(spark, root, "campaigns", "impressions", "users", "answers"))
+
+
 def _frame(spark: SparkSession, root: str, lmbda: float):
+    """Features, training frame and the hash of the tables they are made from."""
     feats = campaign_feature_table(spark, root)
     answers = read_table(spark, root, "answers")
-    return feats, training_frame(feats, answers, lmbda)
+    return feats, training_frame(feats, answers, lmbda), _inputs(spark, root)
 
 
-def ensemble(spark: SparkSession, root: str, lmbda: float = DEFAULT_LAMBDA):
+def ensemble(spark: SparkSession, root: str, lmbda: float = DEFAULT_LAMBDA,
+             params: BoostingParams = BoostingParams()):
     """Features, training frame, store folder and models of the 15-model ensemble."""
-    feats, frame = _frame(spark, root, lmbda)
-    path, models = cross_validate(spark, frame, lmbda)
+    feats, frame, inputs = _frame(spark, root, lmbda)
+    path, models = cross_validate(spark, frame, inputs, lmbda, params=params)
     return feats, frame, path, models
 
 
@@ -54,18 +67,21 @@ def cv_multi_target(spark: SparkSession, root: str) -> DataFrame:
     return out_of_fold_wide(spark, path).select("campaign_id", "fold", *TARGETS)
 
 
-def train_reach_model(spark: SparkSession, root: str) -> DataFrame:
+def train_reach_model(spark: SparkSession, root: str, name: str = CURRENT,
+                      params: BoostingParams = BoostingParams()) -> DataFrame:
     """Train the ensemble; per fold: training and held-out sizes and the headline score.
 
     Also writes the fold score table, its mean and population spread, and
-    split-count importances per target and fold next to the saved models.
+    split-count importances per target and fold next to the saved models. From
+    then on, forecasts that load the ensemble `name` use these models.
     """
-    _, frame, path, _ = ensemble(spark, root)
+    _, frame, path, _ = ensemble(spark, root, params=params)
     scores = fold_scores(spark, path, frame).persist()
     scores.write.mode("overwrite").parquet(f"{path}/fold_scores")
     (scores.agg(F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score"))
      .write.mode("overwrite").parquet(f"{path}/score_summary"))
     importance_table(spark, path).write.mode("overwrite").parquet(f"{path}/feature_importance")
+    name_ensemble(spark, root, name, path)
     return scores.orderBy("fold")
 
 
@@ -73,10 +89,11 @@ def lambda_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population spread of fold scores for each candidate lambda."""
     feats = campaign_feature_table(spark, root)
     answers = read_table(spark, root, "answers")
+    inputs = _inputs(spark, root)
     out = None
     for lmbda in LAMBDA_CANDIDATES:
         frame = training_frame(feats, answers, lmbda)
-        path, _ = cross_validate(spark, frame, lmbda)
+        path, _ = cross_validate(spark, frame, inputs, lmbda)
         s = fold_scores(spark, path, frame)
         row = s.agg(F.lit(lmbda).alias("lmbda"), F.avg("score").alias("mean_score"),
                     F.stddev_pop("score").alias("std_score"),
@@ -108,8 +125,8 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """One model for at_least_one (Box-Cox 0.23) on all labelled rows: label and fitted value."""
-    _, frame = _frame(spark, root, DEFAULT_LAMBDA)
-    model = fit_on_all_rows(spark, frame, DEFAULT_LAMBDA, ["at_least_one"])["at_least_one"]
+    _, frame, inputs = _frame(spark, root, DEFAULT_LAMBDA)
+    model = fit_on_all_rows(spark, frame, inputs, DEFAULT_LAMBDA, ["at_least_one"])["at_least_one"]
     label = label_column("at_least_one")
     return model.transform(frame).select("campaign_id", F.col(label).alias("label"),
                                          F.col("prediction").alias("fitted"))
@@ -132,8 +149,8 @@ def learning_curve(spark: SparkSession, root: str, target: str = "at_least_one",
 
 def _single_target_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Train and held-out predictions of the single-target (Box-Cox 0.26) folds."""
-    _, frame = _frame(spark, root, EXPLORATION_LAMBDA)
-    _, models = cross_validate(spark, frame, EXPLORATION_LAMBDA, ["at_least_one"])
+    _, frame, inputs = _frame(spark, root, EXPLORATION_LAMBDA)
+    _, models = cross_validate(spark, frame, inputs, EXPLORATION_LAMBDA, ["at_least_one"])
     label = label_column("at_least_one")
     parts = None
     for (_, fold), model in sorted(models.items()):
@@ -160,8 +177,8 @@ def residual_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trim_residuals(spark: SparkSession, root: str) -> DataFrame:
-    _, frame = _frame(spark, root, DEFAULT_LAMBDA)
-    return trimmed_refit(spark, frame, DEFAULT_LAMBDA)
+    _, frame, inputs = _frame(spark, root, DEFAULT_LAMBDA)
+    return trimmed_refit(spark, frame, inputs, DEFAULT_LAMBDA)
 
 
 def ensemble_save_load(spark: SparkSession, root: str) -> DataFrame:
@@ -184,36 +201,59 @@ def ensemble_save_load(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def forecast_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast every campaign with lists that parse, with the saved ensemble.
+def forecast_reach(spark: SparkSession, root: str, name: str = CURRENT) -> DataFrame:
+    """Forecast every campaign with lists that parse, with the ensemble saved as `name`.
 
-    The ensemble is loaded from the model store (trained first if missing),
-    its feature order and lambda are checked, and the forecasts are written
-    as one tab-separated file ordered by campaign_id, replacing earlier output.
+    The ensemble is trained first if none has that name. Its feature order and
+    lambda are checked, and the forecasts are written as one tab-separated file
+    ordered by campaign_id, replacing earlier output.
     """
-    feats, _, path, _ = ensemble(spark, root)
-    _, models = load_ensemble(spark, path, FEATURES, DEFAULT_LAMBDA)
-    out = blend(models, feats, DEFAULT_LAMBDA).persist()
+    models = _saved_or_trained(spark, root, name)
+    out = blend(models, campaign_feature_table(spark, root), DEFAULT_LAMBDA).persist()
     write_tsv(out, work_path(spark, root, "forecast.tsv"), ["campaign_id"], TARGETS)
     return out
 
 
+def name_ensemble(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Let `name` stand for the ensemble in the store folder `path` from now on."""
+    (spark.range(1).select(F.lit(path).alias("folder"), F.current_timestamp().alias("named_at"))
+     .write.mode("append").parquet(work_path(spark, root, "ensemble-names", name)))
+
+
+def named_folder(spark: SparkSession, root: str, name: str) -> str | None:
+    """The store folder that `name` stands for, if any."""
+    try:
+        names = spark.read.schema("folder string, named_at timestamp").parquet(
+            work_path(spark, root, "ensemble-names", name))
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return names.agg(F.max_by("folder", "named_at")).first()[0]
+
+
 def load_named_ensemble(spark: SparkSession, root: str, name: str):
     """Models of the ensemble saved as `name`; an unknown name is an error."""
-    path = work_path(spark, root, "ensembles", name)
-    if not is_saved(spark, path):
+    path = named_folder(spark, root, name)
+    if path is None:
         raise ValueError(f"no ensemble is saved as {name!r}")
     return load_ensemble(spark, path, FEATURES, DEFAULT_LAMBDA)[1]
 
 
+def _saved_or_trained(spark: SparkSession, root: str, name: str):
+    if named_folder(spark, root, name) is None:
+        name_ensemble(spark, root, name, ensemble(spark, root)[2])
+    return load_named_ensemble(spark, root, name)
+
+
 def save_named_ensemble(spark: SparkSession, root: str, name: str, received_before: str,
                         params: BoostingParams = BoostingParams()) -> None:
     """Train on the log received before a time and save the ensemble as `name`."""
     c, i, u, a = read_tables(spark, root, "campaigns", "impressions", "users", "answers")
-    cut = F.lit(received_before).cast(i.schema["received_at"].dataType)
-    features = build_features(c, i.where(F.col("received_at") < cut), u)
-    cross_validate(spark, training_frame(features, a, DEFAULT_LAMBDA), params=params,
-                   store=work_path(spark, root, "ensembles", name))
+    past = i.where(F.col("received_at") < F.lit(received_before).cast(i.schema["received_at"].dataType))
+    frame = training_frame(build_features(c, past, u), a, DEFAULT_LAMBDA)
+    name_ensemble(spark, root, name,
+                  cross_validate(spark, frame, content_hash(c, past, u, a), params=params)[0])
 
 
 def forecast_with_named_ensemble(spark: SparkSession, root: str, name: str = "first_month",
@@ -225,7 +265,7 @@ def forecast_with_named_ensemble(spark: SparkSession, root: str, name: str = "fi
     Later runs load it by name, whatever has changed in the tables since. The
     forecasts are also written as one tab-separated file.
     """
-    if not is_saved(spark, work_path(spark, root, "ensembles", name)):
+    if named_folder(spark, root, name) is None:
         save_named_ensemble(spark, root, name, received_before, params)
     models = load_named_ensemble(spark, root, name)
     c, i, u, a = read_tables(spark, root, "campaigns", "impressions", "users", "answers")
@@ -238,11 +278,10 @@ def forecast_with_named_ensemble(spark: SparkSession, root: str, name: str = "fi
 
 
 def score_campaigns(spark: SparkSession, root: str, target: str = "at_least_one",
-                    member: int = 0) -> DataFrame:
-    """Raw output (transformed space) of one saved model for every campaign."""
-    feats, _, path, _ = ensemble(spark, root)
-    _, models = load_ensemble(spark, path, FEATURES)
-    return score(models[(target, member)], feats, "score")
+                    member: int = 0, name: str = CURRENT) -> DataFrame:
+    """Raw output (transformed space) of one model of the ensemble saved as `name`, for every campaign."""
+    models = _saved_or_trained(spark, root, name)
+    return score(models[(target, member)], campaign_feature_table(spark, root), "score")
 
 
 def baseline_scores(spark: SparkSession, root: str) -> DataFrame:

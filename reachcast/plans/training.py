@@ -6,10 +6,9 @@ target a model is fitted on the other folds and scores the held-out fold.
 The k models per target form the forecasting ensemble.
 
 Fitted ensembles are kept in a model store under the shared checkpoint
-folder, keyed by a hash of the labelled campaigns and the settings, so
-jobs that need the same models (scoring, importances, forecasts) load them
-instead of refitting. New impressions leave a saved ensemble as it is; other
-labels or settings train another one.
+folder, keyed by a hash of all input tables and the settings, so jobs that
+need the same models (scores, importances, learning curves) load them instead
+of refitting. A change in any table, or another setting, trains new models.
 """
 
 from __future__ import annotations
@@ -61,16 +60,27 @@ def training_frame(features: DataFrame, answers: DataFrame, lmbda: float, k: int
     return frame.repartition(max(1, parts), "campaign_id").persist()
 
 
-def fingerprint(frame: DataFrame, *settings) -> str:
-    """Hash of the labelled campaigns and the settings that shape a model.
+def content_hash(*tables: DataFrame) -> str:
+    """Hash of all rows of `tables`, whatever their order.
 
-    Features are left out: they follow the log, and a saved ensemble is meant to
-    forecast from today's log without being trained again.
+    The tables are hashed, not the features made from them: sums of floating-point
+    numbers can differ in the last digits from run to run.
     """
-    cols = ["campaign_id", *TARGETS]
-    row = frame.select(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
-                       F.count(F.lit(1)).alias("n")).first()
-    text = f"{row['h']}:{row['n']}:" + ":".join(str(s) for s in settings)
+    found = []
+    for table in tables:
+        # Hashing skips nulls, so where they stand is hashed as well.
+        values = [*table.columns, *[F.col(c).isNull() for c in table.columns]]
+        found += table.agg(F.sum(F.xxhash64(*values).cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    return hashlib.sha1(":".join(map(str, found)).encode()).hexdigest()
+
+
+def fingerprint(frame: DataFrame, inputs: str, *settings) -> str:
+    """Hash of what shapes a model: the input tables, the training rows with their folds, and the settings.
+
+    `inputs` is the `content_hash` of the tables that `frame` was made from.
+    """
+    rows = content_hash(frame.select("campaign_id", "fold", *TARGETS))
+    text = ":".join([inputs, rows, *map(str, settings)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -78,18 +88,18 @@ def store_path(spark: SparkSession, key: str) -> str:
     return f"{checkpoint_root(spark)}/reachcast/model-store/{key}"
 
 
-def cross_validate(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAULT_LAMBDA,
+def cross_validate(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: float = DEFAULT_LAMBDA,
                    targets: list[str] = TARGETS, k: int = 5,
                    params: BoostingParams = BoostingParams(), harmonics: str = CYCLIC,
-                   workers: int = 16, store: str | None = None) -> tuple[str, dict[tuple[str, int], PipelineModel]]:
+                   workers: int = 16) -> tuple[str, dict[tuple[str, int], PipelineModel]]:
     """Fit (or load) one model per target and fold; return the store folder and models.
 
     The store folder also holds `out_of_fold`: campaign_id, fold, target,
-    prediction (transformed space) and p (label space, unclipped). It is `store`
-    where given, else a folder found by labels and settings.
+    prediction (transformed space) and p (label space, unclipped). `inputs` is the
+    `content_hash` of the tables behind `frame`.
     """
-    path = store or store_path(
-        spark, fingerprint(frame, lmbda, tuple(targets), k, asdict(params), harmonics))
+    path = store_path(
+        spark, fingerprint(frame, inputs, lmbda, tuple(targets), k, asdict(params), harmonics))
     manifest = Manifest(lmbda=lmbda, harmonics=harmonics, targets=list(targets), folds=k,
                         params=asdict(params))
     if is_saved(spark, path):
@@ -177,13 +187,13 @@ def split_counts(spark: SparkSession, path: str) -> DataFrame:
             .groupBy("target", "fold", "feature_index").agg(F.count(F.lit(1)).alias("splits")))
 
 
-def fit_on_all_rows(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAULT_LAMBDA,
+def fit_on_all_rows(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: float = DEFAULT_LAMBDA,
                     targets: list[str] = TARGETS, params: BoostingParams = BoostingParams(),
                     rows: DataFrame | None = None, tag: str = "all",
                     workers: int = 8) -> dict[str, PipelineModel]:
     """Fit (or load) one model per target on every row of `rows` (default: the frame)."""
     rows = frame if rows is None else rows
-    key = fingerprint(rows, lmbda, tuple(targets), tag, asdict(params))
+    key = fingerprint(rows, inputs, lmbda, tuple(targets), tag, asdict(params))
     path = store_path(spark, key)
     if is_saved(spark, path):
         return {t: m for (t, _), m in load_ensemble(spark, path)[1].items()}
@@ -195,7 +205,7 @@ def fit_on_all_rows(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAUL
     return models
 
 
-def trimmed_refit(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAULT_LAMBDA,
+def trimmed_refit(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: float = DEFAULT_LAMBDA,
                   threshold: float = 1.5, params: BoostingParams = BoostingParams()) -> DataFrame:
     """Per target: fit, drop rows whose residual is at least `threshold`, refit.
 
@@ -203,14 +213,14 @@ def trimmed_refit(spark: SparkSession, frame: DataFrame, lmbda: float = DEFAULT_
     rows before and after trimming and the training mean squared error of
     both fits on the rows each was trained on.
     """
-    first = fit_on_all_rows(spark, frame, lmbda, TARGETS, params)
+    first = fit_on_all_rows(spark, frame, inputs, lmbda, TARGETS, params)
     out = None
     for t in TARGETS:
         label = label_column(t)
         scored = first[t].transform(frame).select("campaign_id", label, "prediction")
         kept_ids = scored.where(F.abs(F.col(label) - F.col("prediction")) < threshold).select("campaign_id")
         kept = frame.join(kept_ids, "campaign_id", "left_semi").persist()
-        second = fit_on_all_rows(spark, frame, lmbda, [t], params, rows=kept, tag=f"trim{threshold}")[t]
+        second = fit_on_all_rows(spark, frame, inputs, lmbda, [t], params, rows=kept, tag=f"trim{threshold}")[t]
         before = scored.agg(F.count(F.lit(1)).alias("n_rows"),
                             F.avg(F.pow(F.col(label) - F.col("prediction"), 2)).alias("mse_before"))
         after = (second.transform(kept).agg(F.count(F.lit(1)).alias("n_kept"),
