@@ -9,7 +9,11 @@ from math import log1p
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split())
-_HIDDEN = frozenset("button canvas datalist head iframe math noscript object option script select style svg template textarea title".split())
+# Annotations repeat a formula in another notation, which browsers do not show.
+_HIDDEN = frozenset("""annotation annotation-xml button canvas datalist head iframe noscript object option script select style
+    svg template textarea title""".split())
+# What may stand in a head; anything else ends one that was left open.
+_IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that starts while one of these is open ends it, unless the second kind lies between.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -64,15 +68,15 @@ class Page(HTMLParser):
         del self.open[down_to:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "body":
-            self.hidden.clear()  # ends a head that was left open
+        if tag == "body" or self.hidden == ["head"] and tag not in _IN_HEAD:
+            self.hidden.clear()
         if self.hidden:
             if tag not in _VOID:
                 self.hidden.append(tag)
             return
         if tag in _HIDDEN:
             self.hidden.append(tag)
-        elif tag == "br":
+        elif tag in ("br", "mtd"):
             self.run.append(" ")
         elif tag == "a":
             self.in_link = True
@@ -110,6 +114,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.run.append(data)
             if self.in_link:

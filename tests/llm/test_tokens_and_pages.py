@@ -98,6 +98,16 @@ def test_decoding_drops_whole_subtrees():
     assert main_text.decode([-1, 0, 0, 2], np.array([0.0, 2.0, -5.0, 3.0])) == [True, True, False, False]
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<head><title>x</title><meta name=a><p>Article", ["Article"]),
+    ("<html><head><style>p {}</style>\n<script>a</script> Words <b>only</b>", ["Words only"]),
+    ("<head><title>x</title><noscript><p>No</noscript><link rel=a></head><body><p>Article", ["Article"]),
+    ("<p>So <math><semantics><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a = 2</annotation></semantics></math> holds.", ["So a=2 holds."]),
+])
+def test_open_heads_and_formulas(html, texts):
+    assert [text for _, text in Page(html).texts] == texts
+
+
 def test_main_text(spark):
     model = main_text.train(spark, 300)
     right = wrong = missed = 0
