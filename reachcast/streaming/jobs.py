@@ -200,20 +200,20 @@ def stream_user_profiles(spark: SparkSession, landing: str, users: DataFrame, ou
 def stream_publisher_profiles(spark: SparkSession, landing: str, users: DataFrame, out: str,
                               state: str, files_per_batch: int | None = None,
                               stop_after_batches: int | None = None) -> DataFrame:
-    """Per-publisher profiles, recomputed for the publishers each batch touches."""
+    """Per-publisher profiles, recomputed for the publisher buckets each batch touches."""
     cells_path = f"{state}/cells"
     known = clean_users(users).persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cells = _batch_cells(batch, known).withColumn("part", F.col("publisher"))
-        write_delta(cells, cells_path, batch_id, ["part"])
-        history = read_deltas(spark, cells_path, CELL_SCHEMA + ", part bigint")
-        touched = _touched(history.where(F.col("batch") == batch_id), "part")
-        if not touched:
+        cells = _batch_cells(batch, known).withColumn("bucket", _bucket("publisher"))
+        write_delta(cells, cells_path, batch_id, ["bucket"])
+        history = read_deltas(spark, cells_path, CELL_SCHEMA + ", bucket int")
+        buckets = _touched(history.where(F.col("batch") == batch_id), "bucket")
+        if not buckets:
             return
-        merged = _merge_cells(history.where(F.col("part").isin(touched)))
-        profile = profiles_from_cells(merged, "publisher").withColumn("part", F.col("publisher"))
-        rewrite_partitions(profile, out, "part")
+        merged = _merge_cells(history.where(F.col("bucket").isin(buckets)))
+        profile = profiles_from_cells(merged, "publisher").withColumn("bucket", _bucket("publisher"))
+        rewrite_partitions(profile, out, "bucket")
 
     run_stream(spark, landing, f"{state}/checkpoint", handle, files_per_batch, stop_after_batches)
     return _read_output(spark, out, ["publisher", *schemas.PUBLISHER_PROFILE],

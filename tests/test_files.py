@@ -61,6 +61,19 @@ def test_stream_keeps_rows_that_arrive_days_late(spark, tmp_path):
     assert sorted(r["user_id"] for r in table.collect()) == [1, 2, 3]
 
 
+def test_publisher_folders_do_not_grow_with_publishers(spark, tmp_path):
+    landing, run = str(tmp_path / "landing"), tmp_path / "run"
+    users = spark.createDataFrame([(1, 1, 30, 5)], "user_id long, sex int, age int, city_id int")
+    for start in (0, 200):  # the second batch has publishers of the first one and new ones
+        rows = spark.range(start, start + 300).select(
+            F.lit(7).cast("long").alias("hour"), F.lit(float(start)).alias("cpm"), F.col("id").alias("publisher"),
+            F.lit(1).cast("long").alias("user_id"), F.lit("2026-03-02 08:00:00").cast("timestamp_ntz").alias("received_at"))
+        rows.select(IMPRESSIONS.fieldNames()).coalesce(1).write.mode("append").parquet(landing)
+        table = stream.stream_publisher_profiles(spark, landing, users, f"{run}/out", f"{run}/state")
+    assert sorted(r["publisher"] for r in table.collect()) == list(range(500))
+    assert len(list((run / "out").glob("*=*"))) <= stream.BUCKETS
+
+
 @pytest.mark.parametrize("name", ["user_profiles", "publisher_profiles", "campaign_features",
                                   "campaign_list_validation"])
 def test_tables_are_written(spark, name):
