@@ -6,10 +6,8 @@ import pytest
 
 from reachcast.session import build_session
 
-
-def data_dir(name: str) -> str:
-    """A folder of input tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+# Python workers import the library from the repository.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")

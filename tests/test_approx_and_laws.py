@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from inputs import data_dir
 from reachcast import jobs
 from reachcast.plans.model import assign_folds
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from inputs import data_dir
 from reachcast import jobs
 from reachcast.plans import etl
 from reachcast.plans.score_files import score_forecast_file

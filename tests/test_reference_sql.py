@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff_rows
-from conftest import data_dir
+from inputs import data_dir
 from reachcast import jobs
 from reachcast.operators.sql import reference_names, reference_sql
 

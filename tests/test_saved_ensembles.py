@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from inputs import data_dir
 from reachcast.plans import reports
 from reachcast.plans.model import BoostingParams
 from reachcast.plans.training import out_of_fold
