@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast.llm import language, line_dedup, main_text, mixing, neighbours, order_minhash
-from reachcast.llm import packing, quality, simhash, token_counts, token_files
+from reachcast.llm import packing, phrases, quality, sharding, simhash, token_counts, token_files
 from reachcast.llm.text import text_column
 from reachcast.llm.token_cache import read_tokenizer
 from reachcast.session import checkpoint_root
 
 END_ID = 2
 TOKEN_LIMIT = 2048
+SHARDS = 24
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +108,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of equally many rows, near in source, language and length."""
+    documents = _table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    placed = sharding.shard_by_curve(documents, ["source", "lang", "n_chars"], SHARDS, [F.xxhash64("text"), "doc_id"])
+    return placed.select(
+        "doc_id", (F.octet_length(text_column(placed)) + 8).cast("bigint").alias("size"), F.crc32(text_column(placed)).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))

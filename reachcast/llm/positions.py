@@ -20,7 +20,7 @@ def with_places(df: DataFrame, order: list[Column | str], name: str, groups: lis
     are equal in `order` follow each other in no set order.
     """
     spark, groups = df.sparkSession, groups or []
-    part, at, before = (free_name(df, x) for x in ("part", "at", "before"))
+    part, at, before = (free_name(df, f"{name}_{x}") for x in ("part", "row", "before"))
     path = f"{checkpoint_root(spark)}/places-{uuid.uuid4().hex}"
     (df.orderBy(*order).withColumn(part, F.spark_partition_id())
      .withColumn(at, F.monotonically_increasing_id()).write.parquet(path))
