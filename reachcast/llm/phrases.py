@@ -12,11 +12,9 @@ distinct chunks only, weighted by these frequencies.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
@@ -28,81 +26,94 @@ from reachcast.session import checkpoint_root
 
 MAX_WORDS = 3
 # One word in so many ends a chunk.
-TRIGGER = 6
+TRIGGER = 16
 # A run without such a word, as of one word repeated, is cut after so many.
 MAX_CHUNK = 64
-# Chunks that a task counts before it passes them on.
-BUFFERED = 200_000
+# Different chunks or phrases that a task counts before it passes them on.
+BUFFERED = 500_000
 # Parts in which a language's candidates are ranked before its last ranking.
 RANK_PARTS = 64
 
-_PIECE_END = re.compile("[.,;:!?\n\x0b\x0c\r]")
-_WORD = re.compile("[^ \t]+")
-_LOWER = str.maketrans({chr(k): chr(k + 32) for k in range(ord("A"), ord("Z") + 1)})
+# Lower-cases A-Z and turns each character that ends a piece into a line feed.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 
 
-@lru_cache(1 << 16)
-def _ends_chunk(word: str) -> bool:
-    return crc32(word.encode("utf-8", "surrogatepass")) % TRIGGER == 0
-
-
-def chunks_of(text: str) -> Iterator[tuple[str, int]]:
-    """The chunks of a text as (words, words owned); the rest of the words belong to the next chunk."""
-    for piece in _PIECE_END.split(text.translate(_LOWER)):
-        words = _WORD.findall(piece)
-        start = 0
+def chunks_of(text: bytes) -> Iterator[bytes]:
+    """The chunks of a text in UTF-8: the words that a chunk owns, a line feed, and the next words that complete its phrases."""
+    for piece in text.translate(_PLAIN).split(b"\n"):
+        words = piece.split()
+        start, last = 0, len(words)
         for end, word in enumerate(words, 1):
-            if end == len(words) or end - start == MAX_CHUNK or _ends_chunk(word):
-                yield " ".join(words[start:end + MAX_WORDS - 1]), end - start
+            if end == last or crc32(word) % TRIGGER == 0 or end - start == MAX_CHUNK:
+                yield b" ".join(words[start:end]) + b"\n" + b" ".join(words[end:end + MAX_WORDS - 1])
                 start = end
 
 
-def chunk_dictionary(df: DataFrame) -> DataFrame:
-    """(lang, chunk, owned, times) for the texts of (lang, text); a null lang is `und`, a null text empty."""
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def runs_of(chunk: bytes) -> Iterator[bytes]:
+    """The longest phrase at each word that a chunk owns."""
+    owned, _, following = chunk.partition(b"\n")
+    owned = owned.split(b" ")
+    words = owned + following.split()
+    for at in range(len(owned)):
+        yield b" ".join(words[at:at + MAX_WORDS])
+
+
+def _counted(df: DataFrame, parts) -> DataFrame:
+    """(key, times) over the `parts` of each row's text; a key is the row's language, a tab and a part."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
 
-        def counted() -> pa.RecordBatch:
-            keys = list(found)
-            return pa.RecordBatch.from_pydict({
-                "lang": pa.array([k[0] for k in keys], pa.string()), "chunk": pa.array([k[1] for k in keys], pa.string()),
-                "owned": pa.array([k[2] for k in keys], pa.int32()), "times": pa.array([found[k] for k in keys], pa.int64())})
+        def passed_on() -> pa.RecordBatch:
+            keys = pa.array(list(found), pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([keys, pa.array(list(found.values()), pa.int64())], ["key", "times"])
 
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                lang = lang.as_py()
-                for chunk, owned in chunks_of(text.as_py()):
-                    found[lang, chunk, owned] += 1
-                    if len(found) >= BUFFERED:
-                        yield counted()
-                        found.clear()
-        yield counted()
+            for key, times in zip(batch["key"].cast(pa.binary()).to_pylist(), batch["times"].to_pylist()):
+                lang, tab, text = key.rpartition(b"\t")
+                for part in parts(text):
+                    found[lang + tab + part] += times
+                if len(found) >= BUFFERED:
+                    yield passed_on()
+                    found.clear()
+        yield passed_on()
 
-    texts = df.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_column(df).alias("text"))
-    return (texts.mapInArrow(parse, "lang string, chunk string, owned int, times bigint")
-            .groupBy("lang", "chunk", "owned").agg(F.sum("times").alias("times")))
+    return df.mapInArrow(count, "key string, times bigint").groupBy("key").agg(F.sum("times").alias("times"))
 
 
-def _words(phrase: Column, n: Column) -> Column:
-    """The first `n` words of a phrase, or the last if `n` is negative."""
-    return F.call_function("substring_index", phrase, F.lit(" "), n)
+def chunk_dictionary(df: DataFrame) -> DataFrame:
+    """The distinct chunks in the texts of (lang, text) and how often each was parsed: (key, times).
+
+    A key is the language, a tab and the chunk. A null lang is `und`, a null text empty.
+    """
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    # Tabs part words as spaces do; here they end the language's name.
+    text = F.translate(text_column(df), "\t", " ")
+    return _counted(df.select(F.concat(lang, F.lit("\t"), text).alias("key"), F.lit(1).cast("bigint").alias("times")), chunks_of)
 
 
-def phrase_counts(dictionary: DataFrame) -> DataFrame:
-    """(lang, phrase, words, f): how often each phrase of one to `MAX_WORDS` words occurs.
+def phrase_counts(dictionary: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, words, f): phrases of up to `MAX_WORDS` words that occur `least` times or more.
 
-    Only the longest phrase at each owned word is passed on to be counted; those
-    that begin it get their counts from the longer ones.
+    The phrase of no words counts the language's words, however few. Only the longest phrase
+    at each word is counted in the chunks; those that begin it are added up from the longer ones.
     """
-    words = F.split("chunk", " ")
-    longest = F.transform(F.sequence(F.lit(1), F.col("owned")), lambda at: F.slice(F.col("all"), at, MAX_WORDS))
-    counts = (dictionary.withColumn("all", words).select("lang", "times", F.explode(longest).alias("run"))
-              .groupBy("lang", F.array_join("run", " ").alias("phrase"), F.size("run").alias("words"))
-              .agg(F.sum("times").alias("f")))
-    starts = F.transform(F.sequence(F.lit(1), F.col("words")), lambda n: F.struct(
-        _words(F.col("phrase"), n).alias("phrase"), n.alias("words")))
-    return (counts.select("lang", "f", F.explode(starts).alias("start"))
-            .groupBy("lang", "start.phrase", "start.words").agg(F.sum("f").alias("f")))
+    text = F.substring_index("key", "\t", -1)
+    size = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1)
+    runs = _counted(dictionary, runs_of).withColumn("words", size)
+    lang = F.substring("key", F.lit(1), F.length("key") - F.length(text))
+    # Runs of the full length are complete; shorter ones also begin longer ones.
+    whole = runs.filter(F.col("words") == MAX_WORDS).select("key", "times")
+    begun = runs.select("times", F.explode(F.array(*[
+        F.when(F.col("words") >= n, F.concat(lang, _words(text, F.lit(n)))) for n in range(MAX_WORDS)])).alias("key"))
+    begun = begun.filter("key is not null").groupBy("key").agg(F.sum("times").alias("times"))
+    return (whole.unionByName(begun).withColumn("words", size).filter((F.col("times") >= least) | (F.col("words") == 0))
+            .select(F.expr("substring(key, 1, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"),
+                    text.alias("phrase"), "words", F.col("times").alias("f")))
+
+
+def _words(phrase: Column, n: Column) -> Column:
+    """The first `n` words of a phrase, or the last if `n` is negative."""
+    return F.call_function("substring_index", phrase, F.lit(" "), n)
 
 
 def with_scores(cuts: DataFrame) -> DataFrame:
@@ -125,19 +136,17 @@ def collocations(df: DataFrame, least: int = 10, top: int = 2000, inside_percent
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
-    chunk_dictionary(df).write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
     # What a candidate is made of occurs at least as often as it does.
-    phrase_counts(dictionary).filter(F.col("f") >= least).write.parquet(f"{folder}/counts")
+    phrase_counts(chunk_dictionary(df), least).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     # One row per language.
-    sizes = dictionary.groupBy("lang").agg(F.sum(F.col("owned") * F.col("times")).alias("n"))
+    sizes = counts.filter("words = 0").select("lang", F.col("f").alias("n"))
 
     candidates = counts.filter("words > 1").withColumnRenamed("f", "a")
     cuts = candidates.select("lang", "phrase", "words", "a", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
     cuts = (cuts.withColumn("left", _words(F.col("phrase"), F.col("k")))
             .withColumn("right", _words(F.col("phrase"), F.col("k") - F.col("words"))))
-    parts = counts.select("lang", "phrase", "f")
+    parts = counts.filter("words > 0").select("lang", "phrase", "f")
     cuts = (cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
             .join(parts.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"]))
     scored = with_scores(cuts).groupBy("lang", "phrase", "words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))

@@ -11,6 +11,9 @@ from reachcast.llm import phrases
 from reachcast.llm.sql import COLLOCATIONS
 
 
+UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+
+
 def by_sql(folder):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
@@ -21,7 +24,7 @@ def by_hand(rows):
     """Counts of all runs of one to three words per language, and the collocations they give."""
     counts = {}
     for lang, text in rows:
-        for piece in re.split("[.,;:!?\n\x0b\x0c\r]", (text or "").translate(phrases._LOWER)):
+        for piece in re.split("[.,;:!?\n\x0b\x0c\r]", (text or "").encode().translate(UPPER).decode()):
             words = re.findall("[^ \t]+", piece)
             for size in (1, 2, 3):
                 counts.setdefault(lang or "und", Counter()).update(zip(*[words[k:] for k in range(size)]))
@@ -38,11 +41,14 @@ def by_hand(rows):
 
 
 def test_chunks_own_each_word_once():
-    text = "One two THREE four five six. Seven eight\tnine, " + "again " * 500 + "; é É x"
-    owned = [word for chunk, n in phrases.chunks_of(text) for word in chunk.split(" ")[:n]]
-    assert owned == text.translate(phrases._LOWER).replace(".", " ").replace(",", " ").replace(";", " ").split()
-    assert max(n for _, n in phrases.chunks_of(text)) <= phrases.MAX_CHUNK
-    assert list(phrases.chunks_of("")) == list(phrases.chunks_of(" .\n. ")) == []
+    text = "One two THREE four five six. Seven eight\tnine, " + "again " * 500 + "; é É x\u00a0y"
+    chunks = list(phrases.chunks_of(text.encode()))
+    owned = [word for chunk in chunks for word in chunk.partition(b"\n")[0].split(b" ")]
+    assert owned == text.encode().lower().translate(None, b".,;").split()
+    assert max(len(chunk.partition(b"\n")[0].split()) for chunk in chunks) <= phrases.MAX_CHUNK
+    assert list(phrases.chunks_of(b"")) == list(phrases.chunks_of(b" .\n. ")) == []
+    runs = [run for chunk in chunks[:-1] for run in phrases.runs_of(chunk)]
+    assert runs[:3] == [b"one two three", b"two three four", b"three four five"] and b"six" in runs and b"nine" in runs
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -62,8 +68,8 @@ def test_odd_rows(spark, documents, nothing):
 def test_large_counts_are_exact(spark):
     """Counts whose products pass 64 bits."""
     a, b = 4_000_000_007, 5_000_000_029
-    dictionary = spark.createDataFrame([("en", "x y", 2, a), ("en", "x", 1, b - a), ("en", "y", 1, 3)], "lang string, chunk string, owned int, times long")
-    counts = {r["phrase"]: r["f"] for r in phrases.phrase_counts(dictionary).collect()}
-    assert counts == {"x y": a, "x": b, "y": a + 3}
+    dictionary = spark.createDataFrame([("en\tx y\n", a), ("en\tx\n", b - a), ("en\ty\n", 3)], "key string, times long")
+    counts = {r["phrase"]: r["f"] for r in phrases.phrase_counts(dictionary, 1).collect()}
+    assert counts == {"x y": a, "x": b, "y": a + 3, "": a + b + 3}
     scored = phrases.with_scores(spark.createDataFrame([(a, b, a + 3)], "a long, l long, r long")).first()
     assert scored["score"] == 10**6 * a * a // (b * (a + 3))
