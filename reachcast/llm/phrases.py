@@ -50,16 +50,16 @@ def chunks_of(text: bytes) -> Iterator[bytes]:
 
 
 def runs_of(chunk: bytes) -> Iterator[bytes]:
-    """The longest phrase at each word that a chunk owns."""
+    """The longest phrase at each word that a chunk owns, with a line feed before its last word if it is of full length."""
     owned, _, following = chunk.partition(b"\n")
     owned = owned.split(b" ")
     words = owned + following.split()
     for at in range(len(owned)):
-        yield b" ".join(words[at:at + MAX_WORDS])
+        yield b" ".join(words[at:at + MAX_WORDS - 1]) + b"\n" + b"".join(words[at + MAX_WORDS - 1:at + MAX_WORDS])
 
 
 def _counted(df: DataFrame, parts) -> DataFrame:
-    """(key, times) over the `parts` of each row's text; a key is the row's language, a tab and a part."""
+    """(key, times) over the `parts` of each row's text, added up within a task; a key is the row's language, a tab and a part."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
 
@@ -77,7 +77,7 @@ def _counted(df: DataFrame, parts) -> DataFrame:
                     found.clear()
         yield passed_on()
 
-    return df.mapInArrow(count, "key string, times bigint").groupBy("key").agg(F.sum("times").alias("times"))
+    return df.mapInArrow(count, "key string, times bigint")
 
 
 def chunk_dictionary(df: DataFrame) -> DataFrame:
@@ -85,30 +85,36 @@ def chunk_dictionary(df: DataFrame) -> DataFrame:
 
     A key is the language, a tab and the chunk. A null lang is `und`, a null text empty.
     """
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    # Tabs part words as spaces do; here they end the language's name.
+    # Tabs part words as spaces do; here they end the language's name, which has none itself.
+    lang = F.translate(F.coalesce(F.col("lang").cast("string"), F.lit("und")), "\t\n", "  ")
     text = F.translate(text_column(df), "\t", " ")
-    return _counted(df.select(F.concat(lang, F.lit("\t"), text).alias("key"), F.lit(1).cast("bigint").alias("times")), chunks_of)
+    texts = df.select(F.concat(lang, F.lit("\t"), text).alias("key"), F.lit(1).cast("bigint").alias("times"))
+    return _counted(texts, chunks_of).groupBy("key").agg(F.sum("times").alias("times"))
 
 
 def phrase_counts(dictionary: DataFrame, least: int) -> DataFrame:
     """(lang, phrase, words, f): phrases of up to `MAX_WORDS` words that occur `least` times or more.
 
-    The phrase of no words counts the language's words, however few. Only the longest phrase
-    at each word is counted in the chunks; those that begin it are added up from the longer ones.
+    The phrase of no words counts the language's words, however few. Only the longest
+    phrase at each word is counted in the chunks. These are dealt out by all but their last
+    word, so that the phrases they begin with are added up where they are.
     """
-    text = F.substring_index("key", "\t", -1)
-    size = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1)
-    runs = _counted(dictionary, runs_of).withColumn("words", size)
-    lang = F.substring("key", F.lit(1), F.length("key") - F.length(text))
-    # Runs of the full length are complete; shorter ones also begin longer ones.
-    whole = runs.filter(F.col("words") == MAX_WORDS).select("key", "times")
-    begun = runs.select("times", F.explode(F.array(*[
-        F.when(F.col("words") >= n, F.concat(lang, _words(text, F.lit(n)))) for n in range(MAX_WORDS)])).alias("key"))
-    begun = begun.filter("key is not null").groupBy("key").agg(F.sum("times").alias("times"))
-    return (whole.unionByName(begun).withColumn("words", size).filter((F.col("times") >= least) | (F.col("words") == 0))
-            .select(F.expr("substring(key, 1, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"),
-                    text.alias("phrase"), "words", F.col("times").alias("f")))
+    start, last = F.substring_index("key", "\n", 1), F.substring_index("key", "\n", -1)
+    runs = (_counted(dictionary, runs_of).select(start.alias("start"), last.alias("last"), "times")
+            .repartition("start").groupBy("start", "last").agg(F.sum("times").alias("times")))
+    same = Window.partitionBy("start")
+    runs = (runs.withColumn("all", F.sum("times").over(same))
+            .withColumn("first", F.row_number().over(same.orderBy("last")) == 1))
+    lang, text = F.substring_index("start", "\t", 1), F.substring_index("start", "\t", -1)
+
+    def found(when: Column, phrase: Column, words: int, times: str) -> Column:
+        return F.when(when, F.struct(lang.alias("lang"), phrase.alias("phrase"), F.lit(words).alias("words"), F.col(times).alias("f")))
+
+    shorter = [found(F.col("first") & (F.col("all") >= least) & text.contains(" "), text, 2, "all"),
+               found(F.col("first"), _words(text, F.lit(1)), 1, "all"), found(F.col("first"), F.lit(""), 0, "all")]
+    longest = found((F.col("last") != "") & (F.col("times") >= least), F.concat(text, F.lit(" "), F.col("last")), 3, "times")
+    return (runs.select(F.explode(F.array(longest, *shorter)).alias("found")).filter("found is not null").select("found.*")
+            .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter((F.col("f") >= least) | (F.col("words") == 0)))
 
 
 def _words(phrase: Column, n: Column) -> Column:
@@ -131,7 +137,7 @@ def collocations(df: DataFrame, least: int = 10, top: int = 2000, inside_percent
     parts that occur `l` and `r` times, it scores `a * a / (l * r)` in millionths, by
     its worst cut. A candidate goes if a longer one that holds it occurs at least
     `inside_percent` percent as often. Columns: lang, rank (from 1), phrase, a, l, r, n
-    (words of the language) and score. A null lang is `und`, a null text is empty,
+    (words of the language) and score. A null lang is `und`, a tab or line feed in its name a space, a null text empty;
     repeated rows count again, other columns are not read; no candidates, no rows.
     """
     spark = df.sparkSession

@@ -48,7 +48,7 @@ def test_chunks_own_each_word_once():
     assert max(len(chunk.partition(b"\n")[0].split()) for chunk in chunks) <= phrases.MAX_CHUNK
     assert list(phrases.chunks_of(b"")) == list(phrases.chunks_of(b" .\n. ")) == []
     runs = [run for chunk in chunks[:-1] for run in phrases.runs_of(chunk)]
-    assert runs[:3] == [b"one two three", b"two three four", b"three four five"] and b"six" in runs and b"nine" in runs
+    assert runs[:3] == [b"one two\nthree", b"two three\nfour", b"three four\nfive"] and {b"five six\n", b"six\n", b"nine\n"} <= {*runs}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
