@@ -13,7 +13,6 @@ is scored by looking up each of its bytes.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,6 @@ SAMPLE_TEXTS = 600
 MIN_SEEN = 3
 BLOCK = 1 << 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -148,7 +146,7 @@ def predict(df: DataFrame, model: LanguageModel) -> DataFrame:
 
     def guess(text: str | None) -> dict:
         model = shared.value
-        if text is None or not model.languages or not _LETTER.search(text):
+        if text is None or not model.languages or not any(map(str.isalpha, text)):
             return {"lang_pred": UNKNOWN, "score": 0.0}
         bits = code_lengths(model, text)
         best = int(bits.argmin())

@@ -3,7 +3,7 @@
 Every run of three consecutive lines of a document is hashed. A window found
 more than once in the corpus marks its lines as repeated everywhere but at its
 first place; windows overlap, so a longer passage is covered by merging the
-marked lines. What is left of a document are its unmarked lines.
+marked lines. What is left of a document are its unmarked lines and the blank ones beside them.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from reachcast.session import checkpoint_root
 WINDOW_LINES = 3
 
 
+def _is_solid(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\x0b\x0c\r")) != ""
+
+
 def _lines(text: Column) -> Column:
     """Lines that hold more than white space."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
-                    lambda line: F.ltrim(line, F.lit(" \t\x0b\x0c\r")) != "")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), _is_solid)
 
 
 def _windows(df: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def remove_repeated_lines(df: DataFrame) -> DataFrame:
 
     The first place of a window is the one in the smallest doc_id (null first),
     then the earliest line. Lines without a word are not part of windows; a
-    document of fewer than three other lines is one window of all of them. A
+    document of fewer than three other lines is one window of all of them. They
+    stay, unless the lines before and after them go or the text begins or ends there. A
     text that loses nothing is returned as it was, null and empty texts too; one
     that loses every line becomes empty. Rows equal in doc_id and text are one
     document logged twice: they count as one place and are treated alike. Other
@@ -72,12 +76,22 @@ def remove_repeated_lines(df: DataFrame) -> DataFrame:
                      & (F.xxhash64("text") == F.col(hash_name)), "left")
 
     # Each step is a column of its own, worked out once and only for texts that lose lines.
-    lines, kept = free_name(joined, "lines"), free_name(joined, "kept")
+    lines, places, kept, rest = (free_name(joined, x) for x in ("lines", "places", "kept", "rest"))
     hit = F.col(starts).isNotNull()
     covered = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW_LINES - 1)))
-    cut = (joined.withColumn(lines, F.when(hit, _lines(F.col("text"))))
-           .withColumn(kept, F.when(hit, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered))))
-    rest = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
-    return (cut.withColumn("n_removed", F.when(hit, F.size(lines) - F.size(kept)).otherwise(0))
-            .withColumn("text", F.when(hit, rest).otherwise(F.col("text")))
-            .drop(starts, hash_name, id_name, lines, kept))
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    cut = (joined.withColumn(lines, F.when(hit, F.split("text", "\n")))
+           .withColumn(places, F.when(hit, F.filter(numbers, lambda at: _is_solid(F.get(lines, at)))))
+           .withColumn(kept, F.when(hit, F.array_except(F.sequence(F.lit(0), F.size(places) - 1), covered))))
+
+    def with_blanks(line: Column, at: Column) -> Column:
+        """A kept line, the blank ones before it and, where a passage is missing after it, those behind it."""
+        first = F.coalesce(F.get(places, line - 1) + 1, F.lit(0))
+        following = F.coalesce(F.get(places, line + 1), F.size(lines))
+        end = F.when(F.get(kept, at + 1) == line + 1, F.get(places, line) + 1).otherwise(following)
+        return F.slice(lines, first + 1, end - first)
+
+    cut = cut.withColumn(rest, F.when(hit, F.flatten(F.transform(kept, with_blanks))))
+    return (cut.withColumn("n_removed", F.when(hit, F.size(lines) - F.size(rest)).otherwise(0))
+            .withColumn("text", F.when(hit, F.array_join(rest, "\n")).otherwise(F.col("text")))
+            .drop(starts, hash_name, id_name, lines, places, kept, rest))

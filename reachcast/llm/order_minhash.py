@@ -20,22 +20,28 @@ KMER_WORDS = 5
 BIN_BITS = 6
 # A sorted number holds a hash above and the place in the text below.
 PLACE_BITS = 24
-PLACE_MASK = (1 << PLACE_BITS) - 1
+
+
+def _place_part(packed: Column) -> Column:
+    return packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
 
 def _packed(hashed: Column, place: Column) -> Column:
-    return hashed.bitwiseAND(F.lit(~PLACE_MASK)).bitwiseOR(place.bitwiseAND(F.lit(PLACE_MASK)))
+    return hashed.bitwiseAND(F.lit(-(1 << PLACE_BITS))).bitwiseOR(_place_part(place))
 
 
 def _hash_part(packed: Column) -> Column:
     return F.shiftright(packed, PLACE_BITS)
 
 
-def _kmers(words: Column) -> Column:
-    """Packed k-mers in order of hash; a text of fewer words has one k-mer, one without words none."""
+def _kmers(words: Column, step: Column) -> Column:
+    """Packed k-mers in order of hash; a text of fewer words has one k-mer, one without words none.
+
+    Places are counted in steps of so many words.
+    """
     last = F.greatest(F.size(words) - KMER_WORDS, F.lit(0))
     hashed = F.transform(F.sequence(F.lit(0), last), lambda at: _packed(
-        F.xxhash64(*[F.get(words, at + k) for k in range(KMER_WORDS)]), at.cast("bigint")))
+        F.xxhash64(*[F.get(words, at + k) for k in range(KMER_WORDS)]), F.floor(at / step)))
     return F.when(F.size(words) > 0, F.sort_array(hashed)).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -56,10 +62,12 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
     A null or empty text has an empty signature. Equal texts have equal ones.
     """
-    words, kmers, starts, least = (free_name(df, f"{name}_{x}") for x in ("words", "kmers", "starts", "least"))
+    words, step, kmers, starts, least = (free_name(df, f"{name}_{x}") for x in ("words", "step", "kmers", "starts", "least"))
     k = F.col(kmers)
     same = lambda at: _hash_part(F.get(k, at)) == _hash_part(F.get(k, at - 1))
-    df = df.withColumn(words, words_of(F.col(text))).withColumn(kmers, _kmers(F.col(words))).drop(words)
+    # Texts of up to 2^PLACE_BITS words have steps of one word; all others keep their order step by step.
+    df = df.withColumn(words, words_of(F.col(text))).withColumn(step, F.shiftright(F.size(words), PLACE_BITS) + 1)
+    df = df.withColumn(kmers, _kmers(F.col(words), F.col(step))).drop(words, step)
     places = F.when(F.size(k) > 0, F.sequence(F.lit(0), F.size(k) - 1)).otherwise(F.array().cast("array<int>"))
     df = df.withColumn(starts, F.filter(places, lambda at: (at == 0) | ~same(at)))
     # Without a repeated k-mer every occurrence number is 0 and the hashes stay as they are.
@@ -73,8 +81,7 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         """The bin's value at its smallest k-mer; null at its second."""
         after, before = F.get(chosen, at + 1), F.get(chosen, at - 1)
         second = F.when(bin_of(after) == bin_of(x), after)
-        place = lambda packed: packed.bitwiseAND(F.lit(PLACE_MASK))
-        pair = F.when(place(second) < place(x), F.xxhash64(_hash_part(second), _hash_part(x))).otherwise(
+        pair = F.when(_place_part(second) < _place_part(x), F.xxhash64(_hash_part(second), _hash_part(x))).otherwise(
             F.xxhash64(_hash_part(x), _hash_part(second)))
         value = F.shiftleft(bin_of(x), 16).bitwiseOR(pair.bitwiseAND(F.lit(0xFFFF))).cast("int")
         return F.when((at == 0) | (bin_of(before) != bin_of(x)), value)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.llm.text import text_column
+from reachcast.llm.text import free_name, text_column
 from reachcast.llm.token_cache import piece_encoder
 from reachcast.session import checkpoint_root
 
@@ -91,7 +91,9 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     spark = pieces.sparkSession
     folder = f"{checkpoint_root(spark)}/packing-{uuid.uuid4().hex}"
-    pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    item = free_name(pieces, "item")
+    pieces.withColumn(item, F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +107,7 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
                            place=items["size"].groupby(bins).cumsum() - items["size"])
 
     # Full pieces are sequences already.
-    items = pieces.filter(F.col("length") < limit).select(F.col("_item").alias("item"), F.col("length").alias("size"))
+    items = pieces.filter(F.col("length") < limit).select(F.col(item).alias("item"), F.col("length").alias("size"))
     left = items.count()
     moves, step = [], 0
     while left:
@@ -121,15 +123,16 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
         if parts == 1 or before - left < LEAST_SAVING * before:
             break
         step += 1
-    return _placed(pieces, moves)
+    return _placed(pieces, item, moves)
 
 
-def _placed(pieces: DataFrame, moves: list[DataFrame]) -> DataFrame:
+def _placed(pieces: DataFrame, item: str, moves: list[DataFrame]) -> DataFrame:
     """Follow each piece through the rounds to its last sequence."""
-    placed = pieces.withColumn("sequence_id", F.col("_item")).withColumn("offset", F.lit(0).cast("bigint"))
+    bin_, place = free_name(pieces, "bin"), free_name(pieces, "place")
+    placed = pieces.withColumn("sequence_id", F.col(item)).withColumn("offset", F.lit(0).cast("bigint"))
     for move in moves:
-        move = move.select(F.col("item").alias("sequence_id"), "bin", "place")
+        move = move.select(F.col("item").alias("sequence_id"), F.col("bin").alias(bin_), F.col("place").alias(place))
         placed = (placed.join(move, "sequence_id", "left")
-                  .withColumn("offset", F.col("offset") + F.coalesce("place", F.lit(0)))
-                  .withColumn("sequence_id", F.coalesce("bin", "sequence_id")).drop("bin", "place"))
-    return placed.drop("_item")
+                  .withColumn("offset", F.col("offset") + F.coalesce(place, F.lit(0)))
+                  .withColumn("sequence_id", F.coalesce(bin_, "sequence_id")).drop(bin_, place))
+    return placed.drop(item)

@@ -94,20 +94,20 @@ def _links(codes: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition("task").mapInArrow(search, "a bigint, b bigint")
 
 
-def with_fingerprints(df: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`df` with `code`, the fingerprint of its text as a signed 64-bit integer."""
-    return df.withColumn("code", _fingerprints(shingle_words)(F.col("text")))
+def with_fingerprints(df: DataFrame, shingle_words: int = SHINGLE_WORDS, name: str = "code") -> DataFrame:
+    """`df` with `name`, the fingerprint of its text as a signed 64-bit integer."""
+    return df.withColumn(name, _fingerprints(shingle_words)(F.col("text")))
 
 
-def near_duplicate_groups(coded: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicate_groups(coded: DataFrame, max_bits: int = MAX_BITS, name: str = "code") -> DataFrame:
     """Rows of `with_fingerprints` with `fingerprint` (16 hex digits), `component_id` and `is_first`.
 
     `component_id` is the smallest doc_id of the group, null doc_ids aside;
     `is_first` is true for exactly one row of each group, the one with that id (of
     repeated rows, one). Null and empty texts have fingerprint zero and are linked
     like any other. Other columns are kept, so leave out those that are not
-    needed; input columns with the new names are replaced. `max_bits` must be
-    below the number of blocks.
+    needed; input columns with the new names are replaced. `name` is the column with
+    the fingerprints, which is dropped. `max_bits` must be below the number of blocks.
     """
     if max_bits >= BLOCKS:
         raise ValueError(f"max_bits must be below {BLOCKS}")
@@ -121,13 +121,14 @@ def near_duplicate_groups(coded: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     # The first row of each distinct fingerprint stands for all of its copies.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("doc_id"),
                            F.col(row).alias("row")))
-    distinct = coded.groupBy("code").agg(first.alias("first"))
+    distinct = coded.groupBy(F.col(name).alias("code")).agg(first.alias("first"))
     roots = connected_components(_links(distinct.select("code"), max_bits)).withColumnRenamed("node", "code")
     rooted = distinct.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("_first"))
-    groups = rooted.select("code", "root").join(firsts, "root").drop("root")
-    return (coded.join(groups, "code")
-            .withColumn("fingerprint", F.lower(F.lpad(F.hex("code"), 16, "0")))
-            .withColumn("component_id", F.col("_first.doc_id"))
-            .withColumn("is_first", F.col(row) == F.col("_first.row"))
-            .drop("code", row, "_first"))
+    least = free_name(coded, "least")
+    groups = rooted.join(firsts, "root").select(F.col("code").alias(name), F.col("_first").alias(least))
+    return (coded.join(groups, name)
+            .withColumn("fingerprint", F.lower(F.lpad(F.hex(name), 16, "0")))
+            .withColumn("component_id", F.col(f"{least}.doc_id"))
+            .withColumn("is_first", F.col(row) == F.col(f"{least}.row"))
+            .drop(name, row, least))

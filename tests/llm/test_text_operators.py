@@ -38,8 +38,8 @@ def plain_groups(codes):
 
 
 def test_simhash_groups(documents):
-    rows = simhash.near_duplicate_groups(simhash.with_fingerprints(documents.drop("code"))).collect()
-    assert len(rows) == documents.count()
+    rows = simhash.near_duplicate_groups(simhash.with_fingerprints(documents, name="bits"), name="bits").collect()
+    assert len(rows) == documents.count() and {r["code"] for r in rows} == {"clash"}
     assert all(r["fingerprint"] == f"{plain_fingerprint(r['text']):016x}" for r in rows)
     root = plain_groups({int(r["fingerprint"], 16) for r in rows})
     groups = {}
@@ -102,6 +102,23 @@ def test_merged_windows(spark):
     assert [r["text"] for r in rows] == [docs[0][1], "c\nd\nline 1\nline 2", "line 4\nline 5"]
 
 
+def test_blank_lines_stay(spark):
+    passage = "line 1\nline 2\n\nline 3"
+    docs = [(1, passage), (2, f"a\n\nb\n\n{passage}\n \nc\n\n\nd\n"), (3, f"\n{passage}\n\n")]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["text"], r["n_removed"]) for r in rows] == [(passage, 0), ("a\n\nb\n\n \nc\n\n\nd\n", 4), ("", 7)]
+
+
+def test_order_minhash_of_texts_with_more_words_than_places(spark, monkeypatch):
+    """However few places there are, moving a passage lowers the likeness."""
+    monkeypatch.setattr(order_minhash, "PLACE_BITS", 6)
+    words = [f"w{k}" for k in range(1000)]
+    texts = [" ".join(words), " ".join(words[500:] + words[:500]), " ".join(words[:990])]
+    signed = order_minhash.add_fingerprint(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", "s")
+    s = {r["id"]: set(r["s"]) for r in signed.collect()}
+    assert len(s[0] & s[1]) < 0.7 * len(s[0]) and len(s[0] & s[2]) > 0.9 * len(s[0])
+
+
 def test_language(spark, documents, nothing):
     """Two invented languages with words of their own."""
     random = np.random.default_rng(2)
@@ -112,6 +129,8 @@ def test_language(spark, documents, nothing):
     assert all(r["lang_pred"] == r["lang"] and 0.5 < r["score"] <= 1 for r in language.predict(df.filter("doc_id >= 80"), model).collect())
     odd = {r["doc_id"]: r["lang_pred"] for r in language.predict(documents, model).collect()}
     assert odd[11] == odd[12] == odd[13] == "und" and odd[14] in words
+    signs = spark.createDataFrame([("½ ²",), ("12 ①",), ("Ⅷ",), ("ª",)], "text string")
+    assert [r["lang_pred"] == "und" for r in language.predict(signs, model).collect()] == [True, True, True, False]
     # The code length is the sum over all bytes, however long the text.
     text = "kato ächtz " * 20_000
     whole, part = language.code_lengths(model, text), language.code_lengths(model, text[:110])
