@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, folder): `docs` is what the stage before
-it kept, `folder` holds the corpus's other tables.
+it kept, `folder` holds the corpus's other tables. Null and empty texts have no words,
+so the quality rules drop them. Repeated rows are judged one by one until the near
+copies go, which leaves one of them. Columns of any other name pass through all stages,
+and no documents give no sequences.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reachcast.llm import line_dedup, mixing, packing, quality, simhash
 from reachcast.llm.jobs import END_ID
+from reachcast.llm.text import free_name
 from reachcast.llm.token_cache import read_tokenizer
 from reachcast.session import checkpoint_root
 
@@ -33,7 +37,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    groups = simhash.near_duplicate_groups(simhash.with_fingerprints(docs))
+    code = free_name(docs, "code")
+    groups = simhash.near_duplicate_groups(simhash.with_fingerprints(docs, name=code), name=code)
     return groups.filter("is_first").select(docs.columns)
 
 
