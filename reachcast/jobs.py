@@ -2,18 +2,19 @@
 
 Every function takes `(spark, root)`, where `root` holds one Parquet file per
 input table (`impressions`, `users`, `campaigns`, `answers`, `forecasts`,
-`model_scores`). Jobs that also persist results (clean tables, profiles,
+`model_scores`, `campaign_plans`). Jobs that also persist results (clean tables, profiles,
 reports) write them under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachcast import schemas
 from reachcast.functions.time import COMPOUNDED, CYCLIC
-from reachcast.operators import (ensemble, evaluation, features, histogram, labels,
-                                 profiles, reach, traffic)
+from reachcast.operators import (as_planned, drift, ensemble, evaluation, factors, features, histogram,
+                                 labels, profiles, reach, traffic)
 from reachcast.session import work_path
 from reachcast.sources.clean import valid_campaigns
 from reachcast.sources.tables import read_table, read_tables
@@ -37,6 +38,26 @@ def campaign_features(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, root, "campaign_features", features.campaign_features(c, i, u, CYCLIC))
 
 
+def campaign_features_as_planned(spark: SparkSession, root: str) -> DataFrame:
+    """The 36 features from only the impressions that had arrived when each campaign was planned."""
+    c, p, i, u = _t(spark, root, "campaigns", "campaign_plans", "impressions", "users")
+    return _write(spark, root, "campaign_features_as_planned", as_planned.campaign_features_as_planned(c, p, i, u))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's distribution differs between labelled campaigns and those to be forecast."""
+    c, i, u, a = _t(spark, root, "campaigns", "impressions", "users", "answers")
+    table = features.campaign_features(c, i, u)
+    labelled = a.select("campaign_id").distinct().withColumn("training", F.lit(True))
+    return drift.feature_drift(table.join(labelled, "campaign_id", "left"), F.coalesce("training", F.lit(False)))
+
+
+def user_publisher_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Ten numbers per user and publisher whose product tells how likely the two meet."""
+    i, u = _t(spark, root, "impressions", "users")
+    return _write(spark, root, "user_publisher_factors", factors.user_publisher_factors(i, u))
+
+
 def campaign_features_compounded(spark: SparkSession, root: str) -> DataFrame:
     c, i, u = _t(spark, root, "campaigns", "impressions", "users")
     return features.campaign_features(c, i, u, COMPOUNDED).select(
@@ -274,7 +295,9 @@ def smoothed_log_error(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's headline score; how many pairs each run and target used and skipped is written beside it."""
     f, a = _t(spark, root, "forecasts", "answers")
+    _write(spark, root, "forecast_pairs", evaluation.smoothed_log_error(f, a))
     return evaluation.evaluate_forecast(f, a)
 
 

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each file is named after the job it describes and reads the input tables as
-views named `impressions`, `users`, `campaigns`, `answers`, `forecasts` and
-`model_scores`. Tests run them to check the Spark jobs' values.
+views named `impressions`, `users`, `campaigns`, `answers`, `forecasts`,
+`model_scores` and `campaign_plans`. Tests run them to check the Spark jobs' values.
 """
 
 from __future__ import annotations

@@ -1,48 +1,32 @@
-"""Boosted-tree reach models on the campaign feature table (MLlib).
-
-A model is a `PipelineModel` of three stages: missing features are replaced
-by a constant below every real value (so trees can still split on
-missingness, and no campaign is dropped), the 36 features are assembled in
-their fixed order, and a gradient-boosted regression tree ensemble is fitted
-on squared loss. Training is distributed: every tree level is one
-aggregation over the cached training rows.
-
-MLlib fits each later tree to twice the residual (the gradient of squared
-error) and scales it by the step size, so a step size of 0.025 moves the
-fit by the same 0.05 of the residual per round as a learning rate of 0.05
-on the residual itself. Trees grow level by level; a depth of 4 keeps every
-tree within 16 leaves, inside a limit of 31 leaves.
+"""Reach models on the campaign feature table: folds, labels, saved ensembles and scoring.
+
+Missing features stay missing: the trees put them below every real value, so they
+can split on missingness and no campaign is dropped. An ensemble is saved as one
+folder per target and member, a table of losses and a manifest of what it needs to
+be used correctly.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast.functions.time import CYCLIC
-from reachcast.functions.transforms import DEFAULT_LAMBDA, box_cox, inverse_box_cox
+from reachcast.functions.transforms import DEFAULT_LAMBDA, box_cox, clip_unit, inverse_box_cox
+from reachcast.plans.boosting import BoostedTrees, BoostingParams, Tree, features_array
 from reachcast.schemas import FEATURES, TARGETS
 
-# Stand-in for a missing feature: below every real feature value.
-MISSING_VALUE = -1e9
-
+# Models of an ensemble by target and member.
+Models = dict[tuple[str, int], BoostedTrees]
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """Tree ensemble settings; `step_size` is MLlib's (see module notes)."""
-    rounds: int = 100
-    step_size: float = 0.025
-    max_depth: int = 4
-    min_rows_per_leaf: int = 20
-    max_bins: int = 255
-    seed: int = 42
+# One row per round; round 0 holds the mean label as a tree of one leaf.
+_TREES = ("target string, member int, round int, feature array<int>, threshold array<double>, left array<int>, "
+          "value array<double>, n_rows array<bigint>")
+_LOSSES = "target string, member int, round int, train_loss double, held_out_loss double"
 
 
 @dataclass
@@ -63,19 +47,6 @@ class Manifest:
         return Manifest(**json.loads(text))
 
 
-def reach_pipeline(label: str, params: BoostingParams = BoostingParams(),
-                   features: list[str] = FEATURES) -> Pipeline:
-    filled = ", ".join(f"coalesce(CAST({c} AS DOUBLE), {MISSING_VALUE}) AS __x_{c}" for c in features)
-    fill = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=[f"__x_{c}" for c in features], outputCol="features",
-                               handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                       lossType="squared", maxIter=params.rounds, stepSize=params.step_size,
-                       maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
-                       maxBins=params.max_bins, seed=params.seed, subsamplingRate=1.0)
-    return Pipeline(stages=[fill, assemble, gbt])
-
-
 def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "campaign_id") -> DataFrame:
     """Add `fold` in 0..k-1 from a seeded hash of the key alone.
 
@@ -86,37 +57,27 @@ def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "campaign
     return df.withColumn("fold", F.pmod(h.cast("bigint"), F.lit(k)).cast("int"))
 
 
-def label_column(target: str) -> str:
-    return f"label_{target}"
-
+def label(target: str, lmbda: float) -> Column:
+    """What a model learns: Box-Cox of the target, or the raw value for lmbda <= 0."""
+    return box_cox(target, lmbda) if lmbda > 0 else F.col(target)
 
-def add_transformed_labels(df: DataFrame, lmbda: float) -> DataFrame:
-    """label_<target> columns: Box-Cox of each target, or the raw value for lmbda <= 0."""
-    for t in TARGETS:
-        df = df.withColumn(label_column(t), box_cox(t, lmbda) if lmbda > 0 else F.col(t))
-    return df
 
-
-def to_share(prediction, lmbda: float):
+def to_share(prediction: Column, lmbda: float) -> Column:
     """Model output back in label space (inverse Box-Cox when lmbda > 0)."""
     return inverse_box_cox(prediction, lmbda) if lmbda > 0 else prediction
 
 
-def fit_all(jobs: list[tuple], fit, workers: int = 4) -> list:
-    """Run independent fits from a small thread pool; each fit is itself distributed."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(lambda j: fit(*j), jobs))
-
-
-def model_path(root: str, target: str, member: int) -> str:
-    return f"{root}/models/{target}/member={member}"
-
-
-def save_ensemble(models: dict[tuple[str, int], PipelineModel], manifest: Manifest, root: str,
-                  spark: SparkSession) -> None:
-    """Write one model folder per target and member plus the manifest."""
-    for (target, member), model in models.items():
-        model.write().overwrite().save(model_path(root, target, member))
+def save_ensemble(models: Models, manifest: Manifest, root: str, spark: SparkSession) -> None:
+    """Write one model folder per target and member, the losses by round and, last, the manifest."""
+    trees = [(t, m, turn, tree.feature, tree.threshold, tree.left, tree.value, tree.n_rows)
+             for (t, m), model in models.items()
+             for turn, tree in enumerate([Tree([-1], [0.0], [0], [model.base], [0]), *model.trees])]
+    losses = [(t, m, turn, *pair) for (t, m), model in models.items()
+              for turn, pair in enumerate(zip(model.train_loss, model.held_out_loss), 1)]
+    # As many rows as there are models and rounds.
+    (spark.createDataFrame(trees, _TREES).coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("target", "member").parquet(f"{root}/models"))
+    spark.createDataFrame(losses, _LOSSES).coalesce(1).write.mode("overwrite").parquet(f"{root}/losses")
     spark.createDataFrame([(manifest.to_json(),)], "manifest string").coalesce(1) \
         .write.mode("overwrite").text(f"{root}/manifest")
 
@@ -131,41 +92,58 @@ def read_manifest(spark: SparkSession, root: str) -> Manifest:
     return Manifest.from_json(spark.read.text(f"{root}/manifest").first()[0])
 
 
+def saved_trees(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(_TREES).parquet(f"{root}/models")
+
+
+def saved_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per target, member and round trained: mean squared error on the training and the held-out rows."""
+    return spark.read.schema(_LOSSES).parquet(f"{root}/losses")
+
+
 def load_ensemble(spark: SparkSession, root: str, features: list[str] = FEATURES,
-                  lmbda: float | None = None) -> tuple[Manifest, dict[tuple[str, int], PipelineModel]]:
+                  lmbda: float | None = None) -> tuple[Manifest, Models]:
     """Load a saved ensemble, refusing one built for another feature order or lambda."""
     manifest = read_manifest(spark, root)
     if list(manifest.features) != list(features):
         raise ValueError("saved ensemble was trained on a different feature order")
     if lmbda is not None and manifest.lmbda != lmbda:
         raise ValueError(f"saved ensemble uses lambda {manifest.lmbda}, not {lmbda}")
-    models = {(t, m): PipelineModel.load(model_path(root, t, m))
-              for t in manifest.targets for m in range(manifest.folds)}
+    models: Models = {}
+    # As many rows as there are models and rounds.
+    for r in saved_trees(spark, root).orderBy("target", "member", "round").collect():
+        if r["round"] == 0:
+            models[r["target"], r["member"]] = BoostedTrees(r["value"][0], [])
+        else:
+            models[r["target"], r["member"]].trees.append(Tree(r["feature"], r["threshold"], r["left"], r["value"], r["n_rows"]))
     return manifest, models
 
 
-def score(model: PipelineModel, features: DataFrame, name: str = "score") -> DataFrame:
+def with_outputs(df: DataFrame, models: list[BoostedTrees], name: str, features: list[str] = FEATURES) -> DataFrame:
+    """Add `name`, the raw outputs of `models` as an array, all worked out in one pass over the rows."""
+    shared = df.sparkSession.sparkContext.broadcast(models)  # its size depends on the settings alone
+
+    @F.pandas_udf("array<double>")
+    def outputs(rows: pd.DataFrame) -> pd.Series:
+        x = features_array(rows)
+        found = [model.scores(x) for model in shared.value]
+        return pd.Series([list(row) for row in zip(*found)], dtype=object)
+
+    return df.withColumn(name, outputs(F.struct(*[F.col(c).cast("double").alias(c) for c in features])))
+
+
+def score(model: BoostedTrees, features: DataFrame, name: str = "score") -> DataFrame:
     """campaign_id and the model's raw output (transformed space)."""
-    return model.transform(features).select("campaign_id", F.col("prediction").alias(name))
+    return with_outputs(features, [model], "_out").select("campaign_id", F.col("_out")[0].alias(name))
 
 
-def blend(models: dict[tuple[str, int], PipelineModel], features: DataFrame,
-          lmbda: float) -> DataFrame:
-    """Per campaign and target: invert each member's output, average, clip to [0, 1].
+def blend(models: Models, features: DataFrame, lmbda: float) -> DataFrame:
+    """Per campaign and target: invert each member's output, average, clip to [0, 1]; no shuffle."""
+    keys = sorted(models)
+    scored = with_outputs(features, [models[key] for key in keys], "_out")
 
-    Members are applied one after another to the same rows (narrow
-    transformations only), so blending needs no shuffle.
-    """
-    from reachcast.functions.transforms import clip_unit
-
-    first = next(iter(models.values())).stages
-    df = first[1].transform(first[0].transform(features))
-    for (target, member), model in sorted(models.items()):
-        trees = model.stages[-1]
-        df = trees.copy({trees.predictionCol: f"__p_{target}_{member}"}).transform(df)
-    cols = []
-    for t in TARGETS:
-        members = [f"__p_{t}_{m}" for (tt, m) in sorted(models) if tt == t]
-        mean = sum(to_share(F.col(c), lmbda) for c in members) / F.lit(float(len(members)))
-        cols.append(clip_unit(mean).alias(t))
-    return df.select("campaign_id", *cols)
+    def share(target: str) -> Column:
+        members = [to_share(F.col("_out")[at], lmbda) for at, key in enumerate(keys) if key[0] == target]
+        return clip_unit(sum(members) / F.lit(float(len(members)))).alias(target)
+
+    return scored.select("campaign_id", *[share(t) for t in TARGETS])

@@ -16,19 +16,18 @@ from __future__ import annotations
 import hashlib
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast.functions.time import CYCLIC
 from reachcast.functions.transforms import DEFAULT_LAMBDA
 from reachcast.operators.evaluation import EPSILON, headline_score, log_error
-from reachcast.plans.model import (BoostingParams, Manifest, add_transformed_labels, assign_folds,
-                                   fit_all, is_saved, label_column, load_ensemble, reach_pipeline,
-                                   save_ensemble, to_share)
-from reachcast.schemas import TARGETS
-from reachcast.sources.clean import distinct_answers
+from reachcast.plans.boosting import BoostingParams, Fit, fit_models
+from reachcast.plans.model import (Manifest, Models, assign_folds, is_saved, label, load_ensemble, save_ensemble,
+                                   saved_trees, to_share, with_outputs)
+from reachcast.schemas import FEATURES, TARGETS
 from reachcast.session import checkpoint_root
+from reachcast.sources.clean import distinct_answers
 
 
 def labelled_features(features: DataFrame, answers: DataFrame, valid_only: bool = True) -> DataFrame:
@@ -43,19 +42,18 @@ def labelled_features(features: DataFrame, answers: DataFrame, valid_only: bool
     return features.join(a, "campaign_id", "inner")
 
 
-# Training rows per partition: each boosting round runs a few jobs over every
-# partition, so small tables train fastest in few partitions, large ones spread.
+# Training rows per partition: a boosting round runs a few jobs over every partition,
+# so small tables train fastest in few partitions, large ones spread.
 ROWS_PER_PARTITION = 50_000
 
 
-def training_frame(features: DataFrame, answers: DataFrame, lmbda: float, k: int = 5,
+def training_frame(features: DataFrame, answers: DataFrame, k: int = 5,
                    seed: int = 42, valid_only: bool = True) -> DataFrame:
-    """Labelled features with folds and transformed labels, persisted for all fits.
+    """Labelled features with folds, persisted for all fits.
 
     The table is dealt into partitions of about ROWS_PER_PARTITION rows by campaign.
     """
-    frame = add_transformed_labels(
-        assign_folds(labelled_features(features, answers, valid_only), k, seed), lmbda)
+    frame = assign_folds(labelled_features(features, answers, valid_only), k, seed)
     parts = -(-answers.count() // ROWS_PER_PARTITION)
     return frame.repartition(max(1, parts), "campaign_id").persist()
 
@@ -88,38 +86,40 @@ def store_path(spark: SparkSession, key: str) -> str:
     return f"{checkpoint_root(spark)}/reachcast/model-store/{key}"
 
 
-def cross_validate(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: float = DEFAULT_LAMBDA,
-                   targets: list[str] = TARGETS, k: int = 5,
-                   params: BoostingParams = BoostingParams(), harmonics: str = CYCLIC,
-                   workers: int = 16) -> tuple[str, dict[tuple[str, int], PipelineModel]]:
-    """Fit (or load) one model per target and fold; return the store folder and models.
+def cross_validate(spark: SparkSession, frame: DataFrame, inputs: str, lambdas: list[float] = (DEFAULT_LAMBDA,),
+                   targets: list[str] = TARGETS, k: int = 5, params: BoostingParams = BoostingParams(),
+                   harmonics: str = CYCLIC, keep_best: bool = False) -> list[str]:
+    """Fit one model per lambda, target and fold, all together; return each lambda's store folder.
 
-    The store folder also holds `out_of_fold`: campaign_id, fold, target,
-    prediction (transformed space) and p (label space, unclipped). `inputs` is the
-    `content_hash` of the tables behind `frame`.
+    Ensembles that the store has already are not fitted again. A folder also holds
+    `out_of_fold`: campaign_id, fold, target, prediction (transformed space) and p
+    (label space, unclipped). `inputs` is the `content_hash` of the tables behind
+    `frame`. With `keep_best`, each model ends at the round that did best on its
+    held-out fold.
     """
-    path = store_path(
-        spark, fingerprint(frame, inputs, lmbda, tuple(targets), k, asdict(params), harmonics))
-    manifest = Manifest(lmbda=lmbda, harmonics=harmonics, targets=list(targets), folds=k,
-                        params=asdict(params))
-    if is_saved(spark, path):
-        return path, load_ensemble(spark, path)[1]
-
-    def fit(target: str, fold: int):
-        train = frame.where(F.col("fold") != fold)
-        return reach_pipeline(label_column(target), params).fit(train)
-
-    plan = [(t, f) for t in targets for f in range(k)]
-    models = dict(zip(plan, fit_all(plan, fit, workers)))
-    parts = None
-    for (t, f), model in models.items():
-        held = model.transform(frame.where(F.col("fold") == f)).select(
-            "campaign_id", "fold", F.lit(t).alias("target"), "prediction",
-            to_share(F.col("prediction"), lmbda).alias("p"))
-        parts = held if parts is None else parts.unionByName(held)
-    parts.write.mode("overwrite").parquet(f"{path}/out_of_fold")
-    save_ensemble(models, manifest, path, spark)
-    return path, models
+    paths = [store_path(spark, fingerprint(frame, inputs, lmbda, tuple(targets), k, asdict(params), harmonics, keep_best))
+             for lmbda in lambdas]
+    new = [(lmbda, path) for lmbda, path in zip(lambdas, paths) if not is_saved(spark, path)]
+    plan = [(lmbda, t, f) for lmbda, _ in new for t in targets for f in range(k)]
+    fitted = fit_models(frame, FEATURES, [Fit(label(t, lmbda), F.col("fold") != f) for lmbda, t, f in plan], params) if plan else []
+    if keep_best:
+        fitted = [model.cut(model.best_round) for model in fitted]
+    for lmbda, path in new:
+        models = {(t, f): model for (own, t, f), model in zip(plan, fitted) if own == lmbda}
+        held_out_forecasts(frame, models, lmbda).write.mode("overwrite").parquet(f"{path}/out_of_fold")
+        manifest = Manifest(lmbda=lmbda, harmonics=harmonics, targets=list(targets), folds=k, params=asdict(params))
+        save_ensemble(models, manifest, path, spark)
+    return paths
+
+
+def held_out_forecasts(frame: DataFrame, models: Models, lmbda: float) -> DataFrame:
+    """Per row and target, the output of the model that did not learn from the row's fold."""
+    keys = list(models)
+    own = [F.struct(F.lit(t).alias("target"), F.col("_out")[at].alias("prediction"), F.lit(f).alias("member"))
+           for at, (t, f) in enumerate(keys)]
+    return (with_outputs(frame, [models[key] for key in keys], "_out")
+            .select("campaign_id", "fold", F.explode(F.array(*own)).alias("_o")).where("_o.member = fold")
+            .select("campaign_id", "fold", "_o.target", "_o.prediction", to_share(F.col("_o.prediction"), lmbda).alias("p")))
 
 
 def out_of_fold(spark: SparkSession, path: str) -> DataFrame:
@@ -174,35 +174,21 @@ def baseline_fold_scores(frame: DataFrame, k: int = 5, eps: float = EPSILON) ->
 
 
 def split_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Per target, member and feature index: tree nodes splitting on that feature.
-
-    Read straight from the saved models' node tables; leaves carry index -1.
-    """
-    data = spark.read.parquet(f"{path}/models/*/member=*/stages/2_*/data")
-    file_path = F.col("_metadata.file_path")
-    return (data.select(F.regexp_extract(file_path, r"/models/([^/]+)/member=", 1).alias("target"),
-                        F.regexp_extract(file_path, r"/member=([0-9]+)/", 1).cast("int").alias("fold"),
-                        F.col("nodeData.split.featureIndex").alias("feature_index"))
+    """Per target, fold and feature index: tree nodes splitting on that feature, from the saved models."""
+    return (saved_trees(spark, path).select("target", F.col("member").alias("fold"), F.explode("feature").alias("feature_index"))
             .where(F.col("feature_index") >= 0)
             .groupBy("target", "fold", "feature_index").agg(F.count(F.lit(1)).alias("splits")))
 
 
 def fit_on_all_rows(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: float = DEFAULT_LAMBDA,
-                    targets: list[str] = TARGETS, params: BoostingParams = BoostingParams(),
-                    rows: DataFrame | None = None, tag: str = "all",
-                    workers: int = 8) -> dict[str, PipelineModel]:
-    """Fit (or load) one model per target on every row of `rows` (default: the frame)."""
-    rows = frame if rows is None else rows
-    key = fingerprint(rows, inputs, lmbda, tuple(targets), tag, asdict(params))
-    path = store_path(spark, key)
-    if is_saved(spark, path):
-        return {t: m for (t, _), m in load_ensemble(spark, path)[1].items()}
-    fitted = fit_all([(t,) for t in targets],
-                     lambda t: reach_pipeline(label_column(t), params).fit(rows), workers)
-    models = dict(zip(targets, fitted))
-    manifest = Manifest(lmbda=lmbda, targets=list(targets), folds=1, params=asdict(params))
-    save_ensemble({(t, 0): m for t, m in models.items()}, manifest, path, spark)
-    return models
+                    targets: list[str] = TARGETS, params: BoostingParams = BoostingParams()) -> Models:
+    """Fit (or load) one model per target on every row of the frame, as member 0."""
+    path = store_path(spark, fingerprint(frame, inputs, lmbda, tuple(targets), "all", asdict(params)))
+    if not is_saved(spark, path):
+        models = fit_models(frame, FEATURES, [Fit(label(t, lmbda), F.lit(True)) for t in targets], params)
+        manifest = Manifest(lmbda=lmbda, targets=list(targets), folds=1, params=asdict(params))
+        save_ensemble({(t, 0): model for t, model in zip(targets, models)}, manifest, path, spark)
+    return load_ensemble(spark, path)[1]
 
 
 def trimmed_refit(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: float = DEFAULT_LAMBDA,
@@ -214,21 +200,13 @@ def trimmed_refit(spark: SparkSession, frame: DataFrame, inputs: str, lmbda: flo
     both fits on the rows each was trained on.
     """
     first = fit_on_all_rows(spark, frame, inputs, lmbda, TARGETS, params)
-    out = None
-    for t in TARGETS:
-        label = label_column(t)
-        scored = first[t].transform(frame).select("campaign_id", label, "prediction")
-        kept_ids = scored.where(F.abs(F.col(label) - F.col("prediction")) < threshold).select("campaign_id")
-        kept = frame.join(kept_ids, "campaign_id", "left_semi").persist()
-        second = fit_on_all_rows(spark, frame, inputs, lmbda, [t], params, rows=kept, tag=f"trim{threshold}")[t]
-        before = scored.agg(F.count(F.lit(1)).alias("n_rows"),
-                            F.avg(F.pow(F.col(label) - F.col("prediction"), 2)).alias("mse_before"))
-        after = (second.transform(kept).agg(F.count(F.lit(1)).alias("n_kept"),
-                                             F.avg(F.pow(F.col(label) - F.col("prediction"), 2))
-                                             .alias("mse_after")))
-        b, a = before.first(), after.first()
-        row = spark.createDataFrame(
-            [(t, int(b["n_rows"]), int(a["n_kept"]), float(b["mse_before"]), float(a["mse_after"]))],
-            "target string, n_rows bigint, n_kept bigint, mse_before double, mse_after double")
-        out = row if out is None else out.unionByName(row)
-    return out
+    scored = with_outputs(frame, [first[t, 0] for t in TARGETS], "_first")
+    residuals = [label(t, lmbda) - F.col("_first")[at] for at, t in enumerate(TARGETS)]
+    second = fit_models(scored, FEATURES, [Fit(label(t, lmbda), F.abs(r) < threshold) for t, r in zip(TARGETS, residuals)], params)
+    both = with_outputs(scored, second, "_second")
+    rows = F.array(*[F.struct(F.lit(t).alias("target"), r.alias("before"), (label(t, lmbda) - F.col("_second")[at]).alias("after"))
+                     for at, (t, r) in enumerate(zip(TARGETS, residuals))])
+    kept = F.abs("before") < threshold
+    return (both.select(F.inline(rows)).groupBy("target")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(kept).alias("n_kept"), F.avg(F.pow("before", F.lit(2))).alias("mse_before"),
+                 F.avg(F.when(kept, F.pow("after", F.lit(2)))).alias("mse_after")))

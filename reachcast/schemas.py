@@ -51,6 +51,11 @@ MODEL_SCORES = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
+CAMPAIGN_PLANS = T.StructType([
+    T.StructField("campaign_id", T.LongType()),
+    T.StructField("planned_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "impressions": IMPRESSIONS,
     "users": USERS,
@@ -58,6 +63,7 @@ TABLES = {
     "answers": ANSWERS,
     "forecasts": FORECASTS,
     "model_scores": MODEL_SCORES,
+    "campaign_plans": CAMPAIGN_PLANS,
 }
 
 # The three reach targets, in the order forecasts and labels list them.

@@ -7,7 +7,7 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ["impressions", "users", "campaigns", "answers", "forecasts", "model_scores"]
+TABLES = ["impressions", "users", "campaigns", "answers", "forecasts", "model_scores", "campaign_plans"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

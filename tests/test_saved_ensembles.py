@@ -8,7 +8,7 @@ import pytest
 
 from inputs import data_dir
 from reachcast.plans import reports
-from reachcast.plans.model import BoostingParams
+from reachcast.plans.boosting import BoostingParams
 from reachcast.plans.training import out_of_fold
 from reachcast.session import work_path
 
