@@ -20,7 +20,7 @@ def feature_drift(features: DataFrame, training: Column, columns: list[str] = FE
     value. One pass over the rows makes a sketch of each feature and group, and only
     these are compared, so the distance may be off by some thousandths.
     """
-    shares = [(k - 0.5) / QUANTILES for k in range(1, QUANTILES + 1)]
+    shares = F.lit((np.arange(QUANTILES) + 0.5) / QUANTILES)  # one literal for all features keeps the plan small
     aggs = []
     for c in columns:
         value = F.round(F.col(c).cast("double"), 6)

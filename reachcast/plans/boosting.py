@@ -116,7 +116,7 @@ def _bounds(frame: DataFrame, features: list[str], max_bins: int) -> list[np.nda
 
     Ends lie midway between two values, so a last digit that is summed up otherwise changes no bin.
     """
-    shares = [k / (max_bins - 1) for k in range(1, max_bins)]
+    shares = F.lit(np.arange(1, max_bins) / (max_bins - 1))  # one literal for all features keeps the plan small
     found = frame.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 100 * max_bins).alias(c) for c in features]).first()
 
     def ends(values: list[float] | None) -> np.ndarray:
