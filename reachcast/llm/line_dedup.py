@@ -89,7 +89,8 @@ def remove_repeated_lines(df: DataFrame) -> DataFrame:
         first = F.coalesce(F.get(places, line - 1) + 1, F.lit(0))
         following = F.coalesce(F.get(places, line + 1), F.size(lines))
         end = F.when(F.get(kept, at + 1) == line + 1, F.get(places, line) + 1).otherwise(following)
-        return F.slice(lines, first + 1, end - first)
+        # Picked one by one: a slice would read the whole text for each line.
+        return F.transform(F.sequence(first, end - 1), lambda line: F.get(lines, line))
 
     cut = cut.withColumn(rest, F.when(hit, F.flatten(F.transform(kept, with_blanks))))
     return (cut.withColumn("n_removed", F.when(hit, F.size(lines) - F.size(rest)).otherwise(0))
