@@ -8,6 +8,10 @@ of the longest phrase, which keeps every phrase whole in one chunk; a phrase bel
 to the chunk that owns its first word, so overlaps count once. The distinct chunks
 and how often each was parsed form the dictionary. Phrases are then counted in
 distinct chunks only, weighted by these frequencies.
+
+Most runs of words are rare, and no phrase occurs more often than the pairs of words
+in it. A first pass over the dictionary therefore adds up hashes of pairs; the second
+passes on only phrases whose pairs may all be frequent, and counts those exactly.
 """
 
 from __future__ import annotations
@@ -15,9 +19,12 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +36,12 @@ MAX_WORDS = 3
 TRIGGER = 16
 # A run without such a word, as of one word repeated, is cut after so many.
 MAX_CHUNK = 64
-# Different chunks or phrases that a task counts before it passes them on.
+# Different chunks that a task counts before it passes them on.
 BUFFERED = 500_000
+# Bytes of chunks in which a task counts phrases at a time.
+BLOCK_BYTES = 8_000_000
+# The table of frequent pairs has 2 to this power bits at most, 32 MB. A fuller table lets more rare phrases be counted.
+MAX_TABLE = 28
 # Parts in which a language's candidates are ranked before its last ranking.
 RANK_PARTS = 64
 
@@ -49,17 +60,11 @@ def chunks_of(text: bytes) -> Iterator[bytes]:
                 start = end
 
 
-def runs_of(chunk: bytes) -> Iterator[bytes]:
-    """The longest phrase at each word that a chunk owns, with a line feed before its last word if it is of full length."""
-    owned, _, following = chunk.partition(b"\n")
-    owned = owned.split(b" ")
-    words = owned + following.split()
-    for at in range(len(owned)):
-        yield b" ".join(words[at:at + MAX_WORDS - 1]) + b"\n" + b"".join(words[at + MAX_WORDS - 1:at + MAX_WORDS])
-
+def chunk_dictionary(df: DataFrame) -> DataFrame:
+    """The distinct chunks in the texts of (lang, text) and how often each was parsed: (lang, chunk, times).
 
-def _counted(df: DataFrame, parts) -> DataFrame:
-    """(key, times) over the `parts` of each row's text, added up within a task; a key is the row's language, a tab and a part."""
+    A null lang is `und`, a null text empty.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
 
@@ -68,52 +73,143 @@ def _counted(df: DataFrame, parts) -> DataFrame:
             return pa.RecordBatch.from_arrays([keys, pa.array(list(found.values()), pa.int64())], ["key", "times"])
 
         for batch in batches:
-            for key, times in zip(batch["key"].cast(pa.binary()).to_pylist(), batch["times"].to_pylist()):
-                lang, tab, text = key.rpartition(b"\t")
-                for part in parts(text):
-                    found[lang + tab + part] += times
+            for lang, text in zip(*(batch[name].cast(pa.binary()).to_pylist() for name in ("lang", "text"))):
+                for chunk in chunks_of(text):
+                    found[lang + b"\t" + chunk] += 1
                 if len(found) >= BUFFERED:
                     yield passed_on()
                     found.clear()
         yield passed_on()
 
-    return df.mapInArrow(count, "key string, times bigint")
+    # A tab ends the language's name in a key; chunks have none.
+    lang = F.translate(F.coalesce(F.col("lang").cast("string"), F.lit("und")), "\t\n", "  ")
+    parsed = df.select(lang.alias("lang"), text_column(df).alias("text")).mapInArrow(count, "key string, times bigint")
+    return parsed.groupBy("key").agg(F.sum("times").alias("times")).select(
+        F.substring_index("key", "\t", 1).alias("lang"), F.substring_index("key", "\t", -1).alias("chunk"), "times")
+
+
+class Block(NamedTuple):
+    """The words of many chunks one after the other, as places in a list of distinct words."""
+
+    distinct: pa.Array
+    word: np.ndarray
+    chunk: np.ndarray
+    # Whether the chunk owns the word; the next one owns its last words.
+    owned: np.ndarray
+    # Of each chunk.
+    langs: pa.Array
+    lang: np.ndarray
+    times: np.ndarray
+
+    def pairs(self) -> np.ndarray:
+        """A hash of each word with the next one and the language."""
+        of_word, of_lang = (np.fromiter(map(crc32, names.cast(pa.binary()).to_pylist()), np.uint64, len(names))
+                            for names in (self.distinct, self.langs))
+        words, mix = of_word[self.word], np.uint64(0x9E3779B97F4A7C15)
+        return ((of_lang[self.lang[self.chunk[:-1]]] * mix + words[:-1]) * mix + words[1:]) * mix
+
+    def joined(self) -> np.ndarray:
+        """Whether each word and the next one are of the same chunk."""
+        return self.chunk[1:] == self.chunk[:-1]
+
+
+def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The words of (lang, chunk, times), some `BLOCK_BYTES` at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= BLOCK_BYTES:
+            yield _block(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield _block(held)
+
+
+def _block(batches: list[pa.RecordBatch]) -> Block:
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    parts = pc.split_pattern(pc.replace_substring(rows["chunk"], "\n", " \n "), " ")
+    chunk = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy())
+    words, langs = parts.flatten().dictionary_encode(), rows["lang"].dictionary_encode()
+    word, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary
+    # Each chunk has one line feed, after the words it owns.
+    ends = word == distinct.index("\n").as_py()
+    real = ~ends & (word != distinct.index("").as_py())
+    owned = np.cumsum(ends) == chunk
+    return Block(distinct, word[real], chunk[real], owned[real], langs.dictionary,
+                 langs.indices.to_numpy().astype(np.int64), rows["times"].to_numpy())
+
+
+def _added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the distinct keys: where each first stands and the sum of its times; and for each key its place among them."""
+    _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    total = np.zeros(len(first), np.int64)
+    np.add.at(total, place, times)
+    return first, total, place
+
+
+def frequent_pairs(dictionary: DataFrame, least: int) -> DataFrame:
+    """(pair): the hashes under which pairs of words occur `least` times or more."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            here = np.flatnonzero(block.joined() & block.owned[:-1])
+            pairs = block.pairs()[here]
+            first, total, _ = _added_up(pairs, block.times[block.chunk[here]])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[first].view(np.int64)), pa.array(total)], ["pair", "times"])
 
+    return (dictionary.mapInArrow(count, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
+            .filter(F.col("times") >= least).select("pair"))
 
-def chunk_dictionary(df: DataFrame) -> DataFrame:
-    """The distinct chunks in the texts of (lang, text) and how often each was parsed: (key, times).
 
-    A key is the language, a tab and the chunk. A null lang is `und`, a null text empty.
+def pair_table(pairs: DataFrame) -> np.ndarray:
+    """A table of bits, 64 a number, with those set that the first bits of the hashes `pairs` name.
+
+    It has about 32 bits a pair, up to 2 to the power `MAX_TABLE`.
     """
-    # Tabs part words as spaces do; here they end the language's name, which has none itself.
-    lang = F.translate(F.coalesce(F.col("lang").cast("string"), F.lit("und")), "\t\n", "  ")
-    text = F.translate(text_column(df), "\t", " ")
-    texts = df.select(F.concat(lang, F.lit("\t"), text).alias("key"), F.lit(1).cast("bigint").alias("times"))
-    return _counted(texts, chunks_of).groupBy("key").agg(F.sum("times").alias("times"))
+    power = min(max((32 * pairs.count()).bit_length(), 6), MAX_TABLE)
+    table = np.zeros(2 ** (power - 6), np.uint64)
+    slots = pairs.select(F.shiftrightunsigned("pair", 64 - power).alias("slot"))
+    found = (slots.groupBy(F.shiftright("slot", 6).alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return table
+
 
+def in_table(table: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether the table has the bit of each hash set."""
+    slots = pairs >> np.uint64(64 - (len(table) * 64 - 1).bit_length())
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
-def phrase_counts(dictionary: DataFrame, least: int) -> DataFrame:
+
+def phrase_counts(dictionary: DataFrame, table: np.ndarray, least: int) -> DataFrame:
     """(lang, phrase, words, f): phrases of up to `MAX_WORDS` words that occur `least` times or more.
 
-    The phrase of no words counts the language's words, however few. Only the longest
-    phrase at each word is counted in the chunks. These are dealt out by all but their last
-    word, so that the phrases they begin with are added up where they are.
+    The phrase of no words counts the language's words, however few. `table` holds
+    the pairs that occur as often; phrases with another pair are left out at once.
     """
-    start, last = F.substring_index("key", "\n", 1), F.substring_index("key", "\n", -1)
-    runs = (_counted(dictionary, runs_of).select(start.alias("start"), last.alias("last"), "times")
-            .repartition("start").groupBy("start", "last").agg(F.sum("times").alias("times")))
-    same = Window.partitionBy("start")
-    runs = (runs.withColumn("all", F.sum("times").over(same))
-            .withColumn("first", F.row_number().over(same.orderBy("last")) == 1))
-    lang, text = F.substring_index("start", "\t", 1), F.substring_index("start", "\t", -1)
-
-    def found(when: Column, phrase: Column, words: int, times: str) -> Column:
-        return F.when(when, F.struct(lang.alias("lang"), phrase.alias("phrase"), F.lit(words).alias("words"), F.col(times).alias("f")))
-
-    shorter = [found(F.col("first") & (F.col("all") >= least) & text.contains(" "), text, 2, "all"),
-               found(F.col("first"), _words(text, F.lit(1)), 1, "all"), found(F.col("first"), F.lit(""), 0, "all")]
-    longest = found((F.col("last") != "") & (F.col("times") >= least), F.concat(text, F.lit(" "), F.col("last")), 3, "times")
-    return (runs.select(F.explode(F.array(longest, *shorter)).alias("found")).filter("found is not null").select("found.*")
+    shared = dictionary.sparkSession.sparkContext.broadcast(table)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            goes_on = block.joined() & in_table(shared.value, block.pairs())
+            goes_on = np.append(goes_on, False)
+            at = np.flatnonzero(block.owned)
+            same = block.lang[block.chunk[at]]
+            for size in range(MAX_WORDS + 1):
+                if size > 1:
+                    longer = goes_on[at + size - 2]
+                    at, same = at[longer], same[longer]
+                if size:
+                    # Equal phrases have equal numbers: that of all but the last word, and the last word.
+                    same = same * len(block.distinct) + block.word[at + size - 1]
+                first, total, same = _added_up(same, block.times[block.chunk[at]])
+                begin = at[first]
+                words = [block.distinct.take(pa.array(block.word[begin + k])) for k in range(size)]
+                phrase = pc.binary_join_element_wise(*words, " ") if words else pa.array([""] * len(begin), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [block.langs.take(pa.array(block.lang[block.chunk[begin]])), phrase,
+                     pa.array(np.full(len(begin), size, np.int32)), pa.array(total)], ["lang", "phrase", "words", "f"])
+
+    return (dictionary.mapInArrow(count, "lang string, phrase string, words int, f bigint")
             .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter((F.col("f") >= least) | (F.col("words") == 0)))
 
 
@@ -142,8 +238,12 @@ def collocations(df: DataFrame, least: int = 10, top: int = 2000, inside_percent
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
+    chunk_dictionary(df).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    dictionary = spark.read.parquet(f"{folder}/chunks")
+    frequent_pairs(dictionary, least).write.parquet(f"{folder}/pairs")
+    table = pair_table(spark.read.parquet(f"{folder}/pairs"))
     # What a candidate is made of occurs at least as often as it does.
-    phrase_counts(chunk_dictionary(df), least).write.parquet(f"{folder}/counts")
+    phrase_counts(dictionary, table, least).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     # One row per language.
     sizes = counts.filter("words = 0").select("lang", F.col("f").alias("n"))

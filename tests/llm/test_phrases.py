@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from inputs import data_dir
@@ -47,8 +49,22 @@ def test_chunks_own_each_word_once():
     assert owned == text.encode().lower().translate(None, b".,;").split()
     assert max(len(chunk.partition(b"\n")[0].split()) for chunk in chunks) <= phrases.MAX_CHUNK
     assert list(phrases.chunks_of(b"")) == list(phrases.chunks_of(b" .\n. ")) == []
-    runs = [run for chunk in chunks[:-1] for run in phrases.runs_of(chunk)]
-    assert runs[:3] == [b"one two\nthree", b"two three\nfour", b"three four\nfive"] and {b"five six\n", b"six\n", b"nine\n"} <= {*runs}
+    rows = pa.record_batch({"lang": ["en"] * len(chunks), "chunk": [chunk.decode() for chunk in chunks], "times": [1] * len(chunks)})
+    block, = phrases.blocks_of(iter([rows, rows.slice(0, 0)]))
+    assert [block.distinct[int(word)].as_py().encode() for word in block.word[block.owned]] == owned
+    assert list(phrases.blocks_of(iter([rows.slice(0, 0)]))) == []
+
+
+def test_table_keeps_every_frequent_pair(spark, monkeypatch):
+    """A full table of few bits lets all phrases through, so that counts stay the same."""
+    pairs = np.random.default_rng(1).integers(-2**63, 2**63, 5000)
+    frame = spark.createDataFrame([(int(pair),) for pair in pairs], "pair long")
+    table = phrases.pair_table(frame)
+    assert phrases.in_table(table, pairs.view(np.uint64)).all()
+    assert phrases.in_table(table, np.random.default_rng(2).integers(0, 2**63, 5000).view(np.uint64)).mean() < 0.1
+    monkeypatch.setattr(phrases, "MAX_TABLE", 6)
+    small = phrases.pair_table(frame)
+    assert len(small) == 1 and phrases.in_table(small, pairs.view(np.uint64)).all()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -68,8 +84,9 @@ def test_odd_rows(spark, documents, nothing):
 def test_large_counts_are_exact(spark):
     """Counts whose products pass 64 bits."""
     a, b = 4_000_000_007, 5_000_000_029
-    dictionary = spark.createDataFrame([("en\tx y\n", a), ("en\tx\n", b - a), ("en\ty\n", 3)], "key string, times long")
-    counts = {r["phrase"]: r["f"] for r in phrases.phrase_counts(dictionary, 1).collect()}
+    dictionary = spark.createDataFrame([("en", "x y\n", a), ("en", "x\n", b - a), ("en", "y\n", 3)], "lang string, chunk string, times long")
+    table = phrases.pair_table(phrases.frequent_pairs(dictionary, 1))
+    counts = {r["phrase"]: r["f"] for r in phrases.phrase_counts(dictionary, table, 1).collect()}
     assert counts == {"x y": a, "x": b, "y": a + 3, "": a + b + 3}
     scored = phrases.with_scores(spark.createDataFrame([(a, b, a + 3)], "a long, l long, r long")).first()
     assert scored["score"] == 10**6 * a * a // (b * (a + 3))
