@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachcast import schemas
 from reachcast.functions.time import COMPOUNDED, CYCLIC
 from reachcast.operators import (as_planned, drift, ensemble, evaluation, factors, features, histogram,
-                                 labels, profiles, reach, traffic)
+                                 labels, profiles, reach, replay, traffic)
 from reachcast.session import work_path
 from reachcast.sources.clean import valid_campaigns
 from reachcast.sources.tables import read_table, read_tables
@@ -235,6 +235,18 @@ def campaign_bid_for_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.campaign_bid_for_reach(c, i)
 
 
+def best_campaign_start(spark: SparkSession, root: str) -> DataFrame:
+    """The start hour at which each campaign would have reached most of its audience."""
+    c, i = _t(spark, root, "campaigns", "impressions")
+    return replay.best_campaign_start(c, i)
+
+
+def simulate_competing_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """The impressions and reach each campaign keeps when all of them bid at once."""
+    c, i = _t(spark, root, "campaigns", "impressions")
+    return replay.simulate_competing_campaigns(c, i)
+
+
 def campaign_reach_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
     c, i, f, a = _t(spark, root, "campaigns", "impressions", "forecasts", "answers")
     return evaluation.reach_vs_forecast(reach.campaign_observed_reach(c, i), f, a)

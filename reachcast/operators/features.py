@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from reachcast.functions.lists import list_size
 from reachcast.functions.time import (CYCLIC, day_of_week, harmonics, hour_of_day,
                                       is_weekend, scaled_hour)
-from reachcast.operators.profiles import (profiles_from_cells, known_cells,
+from reachcast.operators.profiles import (history_cells, profiles_from_cells, known_cells,
                                           users_with_profile)
 from reachcast.schemas import (DEMOGRAPHICS, FEATURES, PUBLISHER_PROFILE,
                                USER_PROFILE)
+from reachcast.session import written_once
 from reachcast.sources.clean import clean_users, valid_campaigns
 
 
@@ -103,8 +104,9 @@ def campaign_features(campaigns: DataFrame, impressions: DataFrame, users: DataF
     """One row per campaign whose lists parse: campaign_id and the 36 features.
 
     Profiles use the whole log, whatever the campaign's dates; nulls stay null.
+    The log is read once: both profiles start from its written (user, publisher) sums.
     """
-    cells = known_cells(impressions, users, mode)
+    cells = written_once(history_cells(impressions, mode)).join(clean_users(users), "user_id", "inner")
     user_profile = clean_users(users).join(profiles_from_cells(cells, "user_id"), "user_id", "left")
     publisher_profile = profiles_from_cells(cells, "publisher")
     return features_from_parts(valid_campaigns(campaigns), user_profile, publisher_profile, mode)

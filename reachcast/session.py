@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice,
 # partition coalescing, skew splitting), a UTC session clock and no web UI.
@@ -72,3 +73,10 @@ def work_path(spark: SparkSession, source: str, *parts: str) -> str:
     """A folder for one job's output, kept apart per input folder."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "reachcast", tag, *parts])
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """The same rows from a new table in the shared folder, for results that several branches of a job read."""
+    path = f"{checkpoint_root(df.sparkSession)}/shared-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
