@@ -1,8 +1,7 @@
 """The log replayed with other plans: later starts, and campaigns that compete.
 
-Each cell of the log meets the campaigns that list its user first, as slim rows,
-and then their publishers, so that no list is copied along and a user or
-publisher with much traffic can be split over tasks.
+Cells of the log meet the campaigns that list their user, and those on other
+publishers or above the bid are dropped in the same step, before any further shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachcast.operators.reach import distinct_audience
 from reachcast.sources.clean import distinct_impressions, valid_campaigns
 
 
@@ -28,12 +26,13 @@ def affordable(campaigns: DataFrame, cells: DataFrame) -> DataFrame:
 
     Adds campaign_id and the campaign's `bid`, `first_hour` and `last_hour`.
     """
-    placements = (valid_campaigns(campaigns).where(_priced("cpm"))
-                  .select("campaign_id", F.explode(F.array_distinct("publisher_ids")).alias("publisher"),
-                          F.col("cpm").alias("bid"), F.col("hour_start").alias("first_hour"),
-                          F.col("hour_end").alias("last_hour")))
-    return (cells.join(distinct_audience(campaigns), "user_id")
-            .join(placements, ["campaign_id", "publisher"]).where(F.col("cpm") <= F.col("bid")))
+    members = valid_campaigns(campaigns).where(_priced("cpm")).select(
+        "campaign_id", F.explode(F.array_distinct("user_id_list")).alias("user_id"),
+        F.array_distinct("publisher_ids").alias("publishers"), F.col("cpm").alias("bid"),
+        F.col("hour_start").alias("first_hour"), F.col("hour_end").alias("last_hour"))
+    return (cells.join(members, "user_id")
+            .where(F.array_contains("publishers", F.col("publisher")) & (F.col("cpm") <= F.col("bid")))
+            .drop("publishers"))
 
 
 def best_campaign_start(campaigns: DataFrame, impressions: DataFrame) -> DataFrame:
