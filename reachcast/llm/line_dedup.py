@@ -9,6 +9,7 @@ marked lines. What is left of a document are its unmarked lines and the blank on
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,37 @@ def _windows(df: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "w.*"))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once.
+
+    A column of its own would not do: a later filter puts its expression wherever
+    it is named, and inside a function over lines it would run again for each line.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _lines_left(text: Column, starts: Column) -> Column:
+    """The lines of `text` outside the windows that begin at `starts`, with the blank ones that stay."""
+    covered = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW_LINES - 1)))
+
+    def left(lines: Column, places: Column, kept: Column) -> Column:
+        def with_blanks(line: Column, at: Column) -> Column:
+            """A kept line, the blank ones before it and, where a passage is missing after it, those behind it."""
+            first = F.coalesce(F.get(places, line - 1) + 1, F.lit(0))
+            following = F.coalesce(F.get(places, line + 1), F.size(lines))
+            end = F.when(F.get(kept, at + 1) == line + 1, F.get(places, line) + 1).otherwise(following)
+            # Picked one by one: a slice would read the whole text for each line.
+            return F.transform(F.sequence(first, end - 1), lambda line: F.get(lines, line))
+
+        return F.flatten(F.transform(kept, with_blanks))
+
+    def solid(lines: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: _is_solid(F.get(lines, at)))
+
+    return _given(F.split(text, "\n"), lambda lines: _given(solid(lines), lambda places: _given(
+        F.array_except(F.sequence(F.lit(0), F.size(places) - 1), covered), lambda kept: left(lines, places, kept))))
+
+
 def remove_repeated_lines(df: DataFrame) -> DataFrame:
     """Every row of (doc_id, text), its text without repeated passages, plus `n_removed` lines.
 
@@ -75,24 +107,9 @@ def remove_repeated_lines(df: DataFrame) -> DataFrame:
     joined = df.join(marked, F.col("doc_id").eqNullSafe(F.col(id_name))
                      & (F.xxhash64("text") == F.col(hash_name)), "left")
 
-    # Each step is a column of its own, worked out once and only for texts that lose lines.
-    lines, places, kept, rest = (free_name(joined, x) for x in ("lines", "places", "kept", "rest"))
+    rest = free_name(joined, "rest")
     hit = F.col(starts).isNotNull()
-    covered = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW_LINES - 1)))
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    cut = (joined.withColumn(lines, F.when(hit, F.split("text", "\n")))
-           .withColumn(places, F.when(hit, F.filter(numbers, lambda at: _is_solid(F.get(lines, at)))))
-           .withColumn(kept, F.when(hit, F.array_except(F.sequence(F.lit(0), F.size(places) - 1), covered))))
-
-    def with_blanks(line: Column, at: Column) -> Column:
-        """A kept line, the blank ones before it and, where a passage is missing after it, those behind it."""
-        first = F.coalesce(F.get(places, line - 1) + 1, F.lit(0))
-        following = F.coalesce(F.get(places, line + 1), F.size(lines))
-        end = F.when(F.get(kept, at + 1) == line + 1, F.get(places, line) + 1).otherwise(following)
-        # Picked one by one: a slice would read the whole text for each line.
-        return F.transform(F.sequence(first, end - 1), lambda line: F.get(lines, line))
-
-    cut = cut.withColumn(rest, F.when(hit, F.flatten(F.transform(kept, with_blanks))))
-    return (cut.withColumn("n_removed", F.when(hit, F.size(lines) - F.size(rest)).otherwise(0))
+    cut = joined.withColumn(rest, F.when(hit, _lines_left(F.col("text"), F.col(starts))))
+    return (cut.withColumn("n_removed", F.when(hit, F.size(F.split("text", "\n")) - F.size(rest)).otherwise(0))
             .withColumn("text", F.when(hit, F.array_join(rest, "\n")).otherwise(F.col("text")))
-            .drop(starts, hash_name, id_name, lines, places, kept, rest))
+            .drop(starts, hash_name, id_name, rest))

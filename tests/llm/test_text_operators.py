@@ -1,6 +1,7 @@
 """Operators on document texts against plain Python versions, odd rows included."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,17 @@ def test_blank_lines_stay(spark):
     assert [(r["text"], r["n_removed"]) for r in rows] == [(passage, 0), ("a\n\nb\n\n \nc\n\n\nd\n", 4), ("", 7)]
 
 
+def test_filter_after_line_dedup_keeps_it_fast(spark):
+    """Filters on the results do not make the work grow with the square of a text's lines."""
+    passage = "\n".join(f"line {k}" for k in range(3))
+    own = "\n".join(f"own line {k}" for k in range(20_000))
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage}\n{own}")], "doc_id long, text string")
+    start = time.monotonic()
+    left = line_dedup.remove_repeated_lines(docs).filter("n_removed = 3 and text <> ''").collect()
+    assert [r["text"] for r in left] == [own]
+    assert time.monotonic() - start < 20
+
+
 def test_order_minhash_of_texts_with_more_words_than_places(spark, monkeypatch):
     """However few places there are, moving a passage lowers the likeness."""
     monkeypatch.setattr(order_minhash, "PLACE_BITS", 6)
