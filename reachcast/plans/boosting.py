@@ -5,10 +5,11 @@ left, at `learning_rate`. Trees grow leaf by leaf: the leaf whose split lowers t
 squared error most is split next, until `max_leaves` or no split helps.
 
 Cross-validation fits many models to nearly the same rows. Features are therefore
-put into bins once, and a pass over the rows adds up sums for the open leaves of all
-models together: a round takes a few short jobs, however many models it serves.
-Only sums leave the tasks. To save passes, all leaves that may be split next are
-looked at together; the order of splits is then the one that single steps would take.
+put into bins once, and each model's rows go to as few tasks as can hold them
+(`TASK_ROWS`). A task that has all rows of a model grows the next tree by itself, so a
+round is one short job without a shuffle, however many models it serves. With more rows,
+several tasks share a model: passes over the rows add up sums for its open leaves, and
+only these sums leave the tasks. Both ways take the splits that single steps would take.
 
 A pass works on arrays that a task keeps for its rows (bins, labels, what each model
 says so far), which is why the loop runs on partitions rather than on columns. Sums
@@ -37,8 +38,11 @@ UNIT = 2.0 ** -20
 CHECKPOINT_ROUNDS = 20
 # Rows in one array.
 BLOCK_ROWS = 50_000
-# Models that one task serves at least, before others are given tasks of their own.
+# Models that one task serves at least while all rows fit in one array.
 GROUP_MODELS = 4
+# Rows of a model that one task serves, about: some 50 bytes each. Sums over leaves do not get
+# smaller with fewer rows, so that small shares would cost more to add up than they save.
+TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -111,27 +115,28 @@ def features_array(frame: pd.DataFrame) -> np.ndarray:
     return np.where(np.isnan(x), -np.inf, x)
 
 
-def _bounds(frame: DataFrame, features: list[str], max_bins: int) -> list[np.ndarray]:
-    """Per feature, the upper ends of all bins but the last; missing values have the first bin for themselves.
+def _bounds(frame: DataFrame, features: list[str], max_bins: int) -> tuple[list[np.ndarray], int]:
+    """Per feature, the upper ends of all bins but the last; missing values have the first bin for themselves. Also the number of rows.
 
     Ends lie midway between two values, so a last digit that is summed up otherwise changes no bin.
     """
     shares = F.lit(np.arange(1, max_bins) / (max_bins - 1))  # one literal for all features keeps the plan small
-    found = frame.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 100 * max_bins).alias(c) for c in features]).first()
+    *found, rows = frame.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 100 * max_bins) for c in features],
+                             F.count(F.lit(1))).first()
 
     def ends(values: list[float] | None) -> np.ndarray:
         values = np.unique(values or [0.0])
         apart = np.diff(values) > 1e-9 * np.maximum(1.0, np.abs(values[1:]))
         return np.concatenate(([-np.inf], ((values[:-1] + values[1:]) / 2)[apart]))
 
-    return [ends(found[c]) for c in features]
+    return [ends(values) for values in found], rows
 
 
 @dataclass
 class _Block:
     """Some rows of the table as a task keeps them, for some of the models (columns of all but `bins`)."""
     models: list[int]
-    bins: np.ndarray
+    bins: np.ndarray  # a line per feature
     left: np.ndarray  # label less what the model says so far, in UNITs
     learns: np.ndarray  # whether the model learns from the row
     labelled: np.ndarray
@@ -143,22 +148,21 @@ def _blocks(rows: Iterable, bounds: list[np.ndarray], groups: int) -> Iterator[t
     while part := list(islice(rows, BLOCK_ROWS)):
         x, labels = (np.array([r[k] for r in part], np.float64) for k in (0, 1))
         learns, x = np.array([r[2] for r in part], bool), np.where(np.isnan(x), -np.inf, x)
-        bins = np.stack([np.searchsorted(ends, x[:, k]) for k, ends in enumerate(bounds)], 1).astype(np.int16)
+        bins = np.stack([np.searchsorted(ends, x[:, k]) for k, ends in enumerate(bounds)])
+        bins = bins.astype(np.min_scalar_type(max(map(len, bounds))))
         for group in range(groups):
             own = slice(group, None, groups)
             yield group, _Block(list(range(labels.shape[1]))[own], bins, np.rint(np.nan_to_num(labels[:, own]) / UNIT),
                                 learns[:, own], ~np.isnan(labels[:, own]))
 
 
-def _state(table: DataFrame, bounds: list[np.ndarray], models: int) -> RDD:
-    """The blocks of a table, so dealt out that each group of models has tasks of its own."""
-    rows = table.rdd
-    groups = min(-(-models // GROUP_MODELS), max(1, rows.context.defaultParallelism))
-
+def _state(table: DataFrame, bounds: list[np.ndarray], groups: int, shares: int) -> RDD:
+    """The blocks of a table, dealt out so that each group of models has its rows in `shares` partitions of its own."""
     def dealt(part: int, found: Iterator) -> Iterator[tuple[int, _Block]]:
-        return ((part * groups + group, block) for group, block in _blocks(found, bounds, groups))
+        for at, (group, block) in enumerate(_blocks(found, bounds, groups)):
+            yield (part + at // groups) % shares * groups + group, block
 
-    return rows.mapPartitionsWithIndex(dealt).partitionBy(rows.getNumPartitions() * groups, int).values()
+    return table.rdd.mapPartitionsWithIndex(dealt).partitionBy(groups * shares, int).values()
 
 
 class _Growing:
@@ -216,16 +220,32 @@ class _Growing:
 
 def _node_of(bins: np.ndarray, routes: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     feature, last, left = routes
-    node = np.zeros(len(bins), np.int64)
+    rows = np.arange(bins.shape[1])
+    node = np.zeros(len(rows), np.int64)
     if len(feature) == 1:
         return node
-    rows = np.arange(len(bins))
     while True:
         split = feature[node]
         moving = split >= 0
         if not moving.any():
             return node
-        node = np.where(moving, left[node] + (bins[rows, split] > last[node]), node)
+        node = np.where(moving, left[node] + (bins[split, rows] > last[node]), node)
+
+
+def _sums(bins: np.ndarray, left: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """What is left of `rows`, and their number, by feature and bin: (2, features, bins)."""
+    found, left = np.empty((2, len(bins), width)), left[rows]
+    for k, line in enumerate(bins):
+        own = line[rows].astype(np.intp)
+        found[0, k], found[1, k] = np.bincount(own, left, width), np.bincount(own, minlength=width)
+    return found
+
+
+def _squares(block: _Block, k: int) -> np.ndarray:
+    """Squared errors and rows of those that a model learns from and of those held out."""
+    learns, error = block.learns[:, k], (block.left[:, k] * UNIT) ** 2
+    held_out = block.labelled[:, k] & ~learns
+    return np.array([error[learns].sum(), learns.sum(), error[held_out].sum(), held_out.sum()])
 
 
 def _best_split(sums: np.ndarray, least_rows: int) -> tuple[tuple | None, tuple[float, int]]:
@@ -240,38 +260,77 @@ def _best_split(sums: np.ndarray, least_rows: int) -> tuple[tuple | None, tuple[
     return best, (float(total), int(n))
 
 
-def _look(state: RDD, opened: dict[int, tuple], width: int, least_rows: int, whole: bool) -> list[tuple]:
+def _grown(bins: np.ndarray, left: np.ndarray, learns: np.ndarray, width: int, max_leaves: int, least_rows: int) -> _Growing:
+    """A tree for one model from all of its rows."""
+    tree, rows = _Growing(), {0: np.flatnonzero(learns)}
+    sums = {0: _sums(bins, left, rows[0], width)}
+    tree.best[0], tree.total[0] = _best_split(sums[0], least_rows)
+    while opened := tree.open_next(max_leaves):
+        parent = {child: node for node, child in tree.children.items()}
+        for low in opened[::2]:
+            node = parent[low]
+            own, (_, feature, last) = rows.pop(node), tree.best[node]
+            right = bins[feature][own] > last
+            rows[low], rows[low + 1] = own[~right], own[right]
+            # Sums are whole numbers: those of the larger child are exactly what the smaller one leaves.
+            small, large = sorted((low, low + 1), key=lambda k: len(rows[k]))
+            sums[small] = _sums(bins, left, rows[small], width)
+            sums[large] = sums.pop(node) - sums[small]
+            for k in (low, low + 1):
+                tree.best[k], tree.total[k] = _best_split(sums[k], least_rows)
+    return tree
+
+
+def _grow_apart(state: RDD, active: list[int], width: int, max_leaves: int, least_rows: int) -> tuple[dict[int, _Growing], dict[int, np.ndarray]]:
+    """A tree for each active model, and its squared errors, where one partition has all rows of a model."""
+    def grown(part: Iterator[_Block]) -> Iterator[tuple]:
+        part = list(part)
+        bins = np.concatenate([b.bins for b in part], 1) if part else None
+        for k, model in enumerate(part[0].models if part else []):
+            if model in active:
+                left, learns = (np.concatenate([v[:, k] for v in found]) for found in ([b.left for b in part], [b.learns for b in part]))
+                yield model, _grown(bins, left, learns, width, max_leaves, least_rows), sum(_squares(b, k) for b in part)
+
+    found = state.mapPartitions(grown).collect()
+    return {model: tree for model, tree, _ in found}, {model: squares for model, _, squares in found}
+
+
+def _grow_together(state: RDD, active: list[int], width: int, max_leaves: int, least_rows: int) -> tuple[dict[int, _Growing], dict[int, np.ndarray]]:
+    """The same where several partitions share a model's rows: a pass for each set of leaves that are open at once."""
+    growing, squares = {k: _Growing() for k in active}, {}
+    opened = {k: [0] for k in active}
+    while opened:
+        routes = {k: (growing[k].routes(growing[k].children), leaves) for k, leaves in opened.items()}
+        for (k, leaf), found in _look(state, routes, width, least_rows):
+            if leaf < 0:
+                squares[k] = found
+            else:
+                growing[k].best[leaf], growing[k].total[leaf] = found
+        opened = {k: leaves for k in opened if (leaves := growing[k].open_next(max_leaves))}
+    return growing, squares
+
+
+def _look(state: RDD, opened: dict[int, tuple], width: int, least_rows: int) -> list[tuple]:
     """((model, leaf), (best split, (sum, rows))) for the leaves in `opened`: model -> (routes, leaves).
 
-    Also ((model, -1), squared errors and rows) of those that each model learns from and of those held out.
-    `whole` says that no model's rows are in more than one partition.
+    With the root also ((model, -1), squared errors and rows).
     """
     def sums(part: Iterator[_Block]) -> Iterator[tuple]:
         part = list(part)
         for model in {model for block in part for model in block.models if model in opened}:
             routes, leaves = opened[model]
-            slot = np.full(len(routes[0]), -1)
-            slot[leaves] = np.arange(len(leaves))
-            cells = len(leaves) * part[0].bins.shape[1] * width
-            found, squares = np.zeros((2, cells)), np.zeros(4)
-            for block in (b for b in part if model in b.models):
+            found = dict.fromkeys(leaves, 0)
+            for block in part:
                 k = block.models.index(model)
-                learns, left = block.learns[:, k], block.left[:, k]
-                held_out, error = block.labelled[:, k] & ~learns, (left * UNIT) ** 2
-                squares += [error[learns].sum(), learns.sum(), error[held_out].sum(), held_out.sum()]
-                at = np.where(learns, slot[_node_of(block.bins, routes)], -1)
-                rows = np.flatnonzero(at >= 0)
-                features = block.bins.shape[1]
-                cell = ((at[rows, None] * features + np.arange(features)) * width + block.bins[rows]).ravel()
-                found += [np.bincount(cell, np.repeat(left[rows], features), cells), np.bincount(cell, minlength=cells)]
-            yield (model, -1), squares
-            found = found.reshape(2, len(leaves), -1, width)
-            yield from (((model, leaf), found[:, k]) for k, leaf in enumerate(leaves))
-
-    found = state.mapPartitions(sums)
-    if not whole:
-        found = found.reduceByKey(np.add)
-    return found.map(lambda f: (f[0], f[1] if f[0][1] < 0 else _best_split(f[1], least_rows))).collect()
+                node = np.where(block.learns[:, k], _node_of(block.bins, routes), -1)
+                for leaf in leaves:
+                    found[leaf] += _sums(block.bins, block.left[:, k], np.flatnonzero(node == leaf), width)
+            yield from (((model, leaf), found[leaf]) for leaf in leaves)
+            if 0 in leaves:
+                yield (model, -1), sum(_squares(b, b.models.index(model)) for b in part)
+
+    return (state.mapPartitions(sums).reduceByKey(np.add)
+            .map(lambda f: (f[0], f[1] if f[0][1] < 0 else _best_split(f[1], least_rows))).collect())
 
 
 def fit_models(frame: DataFrame, features: list[str], fits: list[Fit], params: BoostingParams = BoostingParams()) -> list[BoostedTrees]:
@@ -281,30 +340,18 @@ def fit_models(frame: DataFrame, features: list[str], fits: list[Fit], params: B
     rows that it does not learn from. A model without rows to learn from forecasts 0.
     """
     checkpoint_root(frame.sparkSession)  # registers the folder for checkpoints
-    bounds, count = _bounds(frame, features, params.max_bins), len(fits)
+    (bounds, rows), count = _bounds(frame, features, params.max_bins), len(fits)
     width = max(map(len, bounds)) + 1
     learns = [F.coalesce(fit.rows & fit.label.isNotNull(), F.lit(False)) for fit in fits]
     table = frame.select(F.array(*[F.col(c).cast("double") for c in features]),
                          F.array(*[fit.label.cast("double") for fit in fits]), F.array(*learns))
-    whole = table.rdd.getNumPartitions() == 1
-    state = _state(table, bounds, count).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = min(count if rows > BLOCK_ROWS else -(-count // GROUP_MODELS), max(1, frame.sparkSession.sparkContext.defaultParallelism))
+    shares = max(1, -(-rows // TASK_ROWS))
+    state = _state(table, bounds, groups, shares).persist(StorageLevel.MEMORY_AND_DISK)
+    grow = _grow_apart if shares == 1 else _grow_together
     models: list[BoostedTrees] = [BoostedTrees(0.0, []) for _ in fits]
-    active = list(range(count))
-
-    def look(growing: dict[int, _Growing], opened: dict[int, list[int]]) -> dict[int, np.ndarray]:
-        """Find the best splits of the opened leaves; returns each model's squared errors and rows."""
-        squares = {}
-        routes = {k: (growing[k].routes(growing[k].children), leaves) for k, leaves in opened.items()}
-        for (k, leaf), found in _look(state, routes, width, params.min_rows_per_leaf, whole):
-            if leaf < 0:
-                squares[k] = found
-            else:
-                growing[k].best[leaf], growing[k].total[leaf] = found
-        return squares
-
-    growing = {k: _Growing() for k in active}
-    look(growing, {k: [0] for k in active})
-    active = [k for k in active if growing[k].total.get(0, (0, 0))[1]]
+    growing, _ = grow(state, list(range(count)), width, 1, params.min_rows_per_leaf)
+    active = [k for k in sorted(growing) if growing[k].total.get(0, (0, 0))[1]]
     for turn in range(params.rounds + 1):
         added = {}
         for k in active:
@@ -316,8 +363,7 @@ def fit_models(frame: DataFrame, features: list[str], fits: list[Fit], params: B
                 models[k].trees.append(growing[k].finished(nodes, steps, bounds))
             added[k] = (growing[k].routes(nodes), steps)
         before, state = state, _after(state, added, turn % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1)
-        growing, opened = {k: _Growing() for k in active}, {k: [0] for k in active}
-        squares = look(growing, opened)
+        growing, squares = grow(state, active, width, params.max_leaves if turn < params.rounds else 1, params.min_rows_per_leaf)
         before.unpersist()
         if turn:
             for k in active:
@@ -326,11 +372,8 @@ def fit_models(frame: DataFrame, features: list[str], fits: list[Fit], params: B
                 models[k].held_out_loss.append(float(held_out / others) if others else float("nan"))
         if params.patience is not None and turn:
             active = [k for k in active if turn - models[k].best_round < params.patience]
-        if not active or turn == params.rounds:
+        if not active:
             break
-        opened = {k: [0] for k in active}
-        while opened := {k: leaves for k in opened if (leaves := growing[k].open_next(params.max_leaves))}:
-            look(growing, opened)
     state.unpersist()
     return models
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reachcast.plans import boosting
 from reachcast.plans.boosting import UNIT, BoostingParams, Fit, fit_models
 
 SMALL = BoostingParams(rounds=8, max_leaves=6, min_rows_per_leaf=5)
@@ -71,6 +72,19 @@ def test_matches_single_steps_on_any_partitioning(spark, rows):
         assert max(len(tree.feature) for tree in model.trees) <= 2 * SMALL.max_leaves - 1
 
 
+def test_rows_of_a_model_stay_together_or_are_shared(spark, rows, monkeypatch):
+    """Tasks that share a model's rows find the model that one task finds; as long as one can hold them, no round shuffles."""
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, y double").repartition(4, "id")
+    fits = [Fit(F.col("y"), F.col("id") % 3 != k) for k in range(3)]
+    monkeypatch.setattr(boosting, "_look", None)
+    together = fit_models(df, FEATURES, fits, SMALL)
+    monkeypatch.undo()
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
+    for a, b in zip(together, fit_models(df, FEATURES, fits, SMALL)):
+        assert (a.base, a.trees) == (b.base, b.trees)
+        assert a.held_out_loss == pytest.approx(b.held_out_loss) and a.train_loss == pytest.approx(b.train_loss)
+
+
 def test_patience_and_models_without_rows(spark, rows):
     # Labels without any signal, so that held-out losses soon rise.
     df = spark.createDataFrame([(*r[:4], float(hash((r[0], 1)) % 97)) for r in rows], "id int, a double, b double, c double, y double")
