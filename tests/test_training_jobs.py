@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inputs import data_dir
 from reachcast import jobs
 from reachcast.operators.drift import feature_drift
+from reachcast.operators.factors import user_publisher_factors
 from reachcast.plans import backtest, reports
 from reachcast.plans.boosting import BoostingParams
 from reachcast.plans.model import label, load_ensemble, with_outputs
@@ -74,6 +75,17 @@ def test_drift_is_near_the_exact_distance(spark):
     assert all(there[c]["distance"] == back[c]["distance"] for c in there) and there["gone"]["n_training_null"] == back["gone"]["n_new_null"] > 0
 
 
+def test_factors_read_the_log_once(spark):
+    """Numbering users and publishers and training on them do not go back to the log."""
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda hour: seen.add(1) or hour, "bigint").asNondeterministic()
+    log = spark.range(60).select((F.col("id") % 24).alias("hour"), F.lit(1.0).alias("cpm"), (F.col("id") % 5).alias("publisher"),
+                                 (F.col("id") % 12).alias("user_id"), F.col("id").alias("received_at"))
+    users = spark.range(12).select(F.col("id").alias("user_id"), F.lit(1).alias("sex"), F.lit(30).alias("age"), F.lit(2).alias("city_id"))
+    assert user_publisher_factors(log.withColumn("hour", counted("hour")), users, iterations=1).count() == 12 + 5
+    assert seen.value == 60
+
+
 def test_factors_are_near_the_best(spark):
     """Solving once more for users and publishers lowers the loss by less than a hundredth."""
     root = data_dir("sf0.01")
