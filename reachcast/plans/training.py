@@ -42,8 +42,8 @@ def labelled_features(features: DataFrame, answers: DataFrame, valid_only: bool
     return features.join(a, "campaign_id", "inner")
 
 
-# Training rows per partition: a boosting round runs a few jobs over every partition,
-# so small tables train fastest in few partitions, large ones spread.
+# Training rows per partition: each is put into bins and scored by a task of its own,
+# which does not pay for small tables.
 ROWS_PER_PARTITION = 50_000
 
 
