@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.functions.lists import list_problem, list_size
-from reachcast.functions.time import day_number
 from reachcast.operators.ordering import with_positions
 from reachcast.sources.clean import clean_users, distinct_impressions, parsed_campaigns, valid_campaigns
 
@@ -158,55 +157,3 @@ def campaign_list_validation(campaigns: DataFrame) -> DataFrame:
 def campaign_positions(campaigns: DataFrame) -> DataFrame:
     """Position 0..n-1 of each campaign in campaign_id order."""
     return with_positions(campaigns.select("campaign_id"), ["campaign_id"], "position")
-
-
-def placement_sketches(impressions: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Distinct-user sketches per publisher and hour, and per publisher and whole day."""
-    hourly = (impressions.groupBy("publisher", "hour")
-              .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
-              .select("publisher", F.lit("h").alias("grain"), F.col("hour").alias("slot"), "sketch"))
-    daily = (impressions.groupBy("publisher", day_number("hour").alias("slot"))
-             .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
-             .select("publisher", F.lit("d").alias("grain"), "slot", "sketch"))
-    return hourly.unionByName(daily)
-
-
-def approx_campaign_placement_reach(campaigns: DataFrame, impressions: DataFrame,
-                                    lg_k: int = 14) -> DataFrame:
-    """Estimated distinct users who saw any ad on a campaign's publishers in its hours.
-
-    Each hour range is covered by whole days plus the loose hours at either
-    end, and the matching sketches are merged per campaign, so the work per
-    campaign grows with days and listed publishers, not with impressions. Only
-    the publisher list has to parse.
-    """
-    parsed = parsed_campaigns(campaigns).where(F.col("publishers_problem").isNull())
-    slots = parsed.select(
-        "campaign_id", F.explode(F.array_distinct("publisher_ids")).alias("publisher"),
-        F.col("hour_start").alias("s"), F.col("hour_end").alias("e"))
-    first_day = F.floor((F.col("s") + 23) / 24)
-    end_day = F.floor((F.col("e") + 1) / 24)
-    whole = F.when(end_day > first_day, F.sequence(first_day, end_day - 1))
-    # Hours outside whole days: from s up to the first whole day, and after the last.
-    head_end = F.least(F.col("e"), first_day * 24 - 1)
-    head = F.when((F.col("e") >= F.col("s")) & (head_end >= F.col("s")),
-                  F.sequence(F.col("s"), head_end))
-    tail_start = F.greatest(end_day * 24, F.col("s"))
-    tail = F.when((end_day > first_day) & (F.col("e") >= tail_start),
-                  F.sequence(tail_start, F.col("e")))
-    no_days = ~(end_day > first_day)
-    pieces = slots.select(
-        "campaign_id", "publisher",
-        F.when(no_days, F.when(F.col("e") >= F.col("s"), F.sequence(F.col("s"), F.col("e"))))
-        .otherwise(F.concat(F.coalesce(head, F.array().cast("array<bigint>")),
-                            F.coalesce(tail, F.array().cast("array<bigint>")))).alias("_hours"),
-        whole.alias("_days"))
-    wanted = (pieces.select("campaign_id", "publisher", F.lit("h").alias("grain"),
-                            F.explode("_hours").alias("slot"))
-              .unionByName(pieces.select("campaign_id", "publisher", F.lit("d").alias("grain"),
-                                         F.explode("_days").alias("slot"))))
-    merged = (wanted.join(placement_sketches(impressions, lg_k), ["publisher", "grain", "slot"])
-              .groupBy("campaign_id").agg(F.hll_union_agg("sketch", True).alias("_u")))
-    return (parsed.select("campaign_id").join(merged, "campaign_id", "left")
-            .select("campaign_id", F.coalesce(F.hll_sketch_estimate("_u"), F.lit(0))
-                    .cast("double").alias("approx_users")))
