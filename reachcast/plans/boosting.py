@@ -6,16 +6,16 @@ squared error most is split next, until `max_leaves` or no split helps.
 
 Cross-validation fits many models to nearly the same rows. Features are therefore
 put into bins once, and each model's rows go to as few tasks as can hold them
-(`TASK_ROWS`). A task that has all rows of a model grows the next tree by itself, so a
-round is one short job without a shuffle, however many models it serves. With more rows,
-several tasks share a model: passes over the rows add up sums for its open leaves, and
-only these sums leave the tasks. Both ways take the splits that single steps would take.
+(`TASK_ROWS`). A task that has all rows of a model grows all of its trees by itself, so
+that a fit is one job, however many rounds and models it has. With more rows, several
+tasks share a model: passes over the rows add up sums for its open leaves, and only
+these sums leave the tasks. Both ways take the splits that single steps would take.
 
 A pass works on arrays that a task keeps for its rows (bins, labels, what each model
 says so far), which is why the loop runs on partitions rather than on columns. Sums
 are taken over whole numbers of a small unit, so that they are exact: neither the
-order of rows nor their partitioning changes a model. The state is checkpointed every
-few rounds, so a lost executor costs a few rounds at most.
+order of rows nor their partitioning changes a model. State that tasks share is
+checkpointed every few rounds, so a lost executor costs a few rounds at most.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ UNIT = 2.0 ** -20
 CHECKPOINT_ROUNDS = 20
 # Rows in one array.
 BLOCK_ROWS = 50_000
-# Models that one task serves at least while all rows fit in one array.
-GROUP_MODELS = 4
+# Up to so many rows are summed up for all features at once, which saves calls; more would not stay in the cache.
+FEW_ROWS = 4_000
 # Rows of a model that one task serves, about: some 50 bytes each. Sums over leaves do not get
 # smaller with fewer rows, so that small shares would cost more to add up than they save.
 TASK_ROWS = 1_000_000
@@ -235,22 +235,33 @@ def _node_of(bins: np.ndarray, routes: tuple[np.ndarray, np.ndarray, np.ndarray]
 def _sums(bins: np.ndarray, left: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
     """What is left of `rows`, and their number, by feature and bin: (2, features, bins)."""
     found, left = np.empty((2, len(bins), width)), left[rows]
+    if len(rows) <= FEW_ROWS:
+        own = (bins.take(rows, 1) + np.arange(0, found[0].size, width)[:, None]).ravel()
+        found[0].flat, found[1].flat = np.bincount(own, np.tile(left, len(bins)), found[0].size), np.bincount(own, minlength=found[0].size)
+        return found
     for k, line in enumerate(bins):
         own = line[rows].astype(np.intp)
         found[0, k], found[1, k] = np.bincount(own, left, width), np.bincount(own, minlength=width)
     return found
 
 
-def _squares(block: _Block, k: int) -> np.ndarray:
+def _squares(left: np.ndarray, learns: np.ndarray, labelled: np.ndarray) -> np.ndarray:
     """Squared errors and rows of those that a model learns from and of those held out."""
-    learns, error = block.learns[:, k], (block.left[:, k] * UNIT) ** 2
-    held_out = block.labelled[:, k] & ~learns
+    error, held_out = (left * UNIT) ** 2, labelled & ~learns
     return np.array([error[learns].sum(), learns.sum(), error[held_out].sum(), held_out.sum()])
 
 
+def _add_losses(model: BoostedTrees, squares: np.ndarray) -> None:
+    train, rows, held_out, others = squares
+    model.train_loss.append(float(train / rows))
+    model.held_out_loss.append(float(held_out / others) if others else float("nan"))
+
+
 def _best_split(sums: np.ndarray, least_rows: int) -> tuple[tuple | None, tuple[float, int]]:
     """The best (gain, feature, bin) of a leaf from its sums (2, features, bins), and the leaf's own sum and rows."""
     total, n = sums[0, 0].sum(), sums[1, 0].sum()
+    if n < 2 * least_rows:
+        return None, (float(total), int(n))
     left, rows = sums.cumsum(axis=2)
     fits = (rows >= least_rows) & (n - rows >= least_rows)
     gain = np.where(fits, left ** 2 / np.maximum(rows, 1) + (total - left) ** 2 / np.maximum(n - rows, 1) - total ** 2 / max(n, 1), 0.0)
@@ -281,22 +292,37 @@ def _grown(bins: np.ndarray, left: np.ndarray, learns: np.ndarray, width: int, m
     return tree
 
 
-def _grow_apart(state: RDD, active: list[int], width: int, max_leaves: int, least_rows: int) -> tuple[dict[int, _Growing], dict[int, np.ndarray]]:
-    """A tree for each active model, and its squared errors, where one partition has all rows of a model."""
-    def grown(part: Iterator[_Block]) -> Iterator[tuple]:
+def _boosted(bins: np.ndarray, left: np.ndarray, learns: np.ndarray, labelled: np.ndarray, bounds: list[np.ndarray], width: int, params: BoostingParams) -> BoostedTrees:
+    """A model from all of its rows."""
+    mean = np.rint(left[learns].sum() / learns.sum())
+    model, left = BoostedTrees(float(mean * UNIT), []), left - mean
+    for turn in range(1, params.rounds + 1):
+        tree = _grown(bins, left, learns, width, params.max_leaves, params.min_rows_per_leaf)
+        nodes, steps = tree.splits(params.max_leaves), tree.steps(params.learning_rate)
+        model.trees.append(tree.finished(nodes, steps, bounds))
+        left -= steps[_node_of(bins, tree.routes(nodes))]
+        _add_losses(model, _squares(left, learns, labelled))
+        if params.patience is not None and turn - model.best_round >= params.patience:
+            break
+    return model
+
+
+def _fit_apart(state: RDD, bounds: list[np.ndarray], width: int, params: BoostingParams) -> dict[int, BoostedTrees]:
+    """The models that have rows to learn from, where one partition has all rows of a model."""
+    def fitted(part: Iterator[_Block]) -> Iterator[tuple[int, BoostedTrees]]:
         part = list(part)
         bins = np.concatenate([b.bins for b in part], 1) if part else None
         for k, model in enumerate(part[0].models if part else []):
-            if model in active:
-                left, learns = (np.concatenate([v[:, k] for v in found]) for found in ([b.left for b in part], [b.learns for b in part]))
-                yield model, _grown(bins, left, learns, width, max_leaves, least_rows), sum(_squares(b, k) for b in part)
+            left, learns, labelled = (np.concatenate([v[:, k] for v in found])
+                                      for found in ([b.left for b in part], [b.learns for b in part], [b.labelled for b in part]))
+            if learns.any():
+                yield model, _boosted(bins, left, learns, labelled, bounds, width, params)
 
-    found = state.mapPartitions(grown).collect()
-    return {model: tree for model, tree, _ in found}, {model: squares for model, _, squares in found}
+    return dict(state.mapPartitions(fitted).collect())  # its size depends on the settings alone
 
 
 def _grow_together(state: RDD, active: list[int], width: int, max_leaves: int, least_rows: int) -> tuple[dict[int, _Growing], dict[int, np.ndarray]]:
-    """The same where several partitions share a model's rows: a pass for each set of leaves that are open at once."""
+    """A tree for each active model, and its squared errors: a pass over the rows for each set of leaves that are open at once."""
     growing, squares = {k: _Growing() for k in active}, {}
     opened = {k: [0] for k in active}
     while opened:
@@ -327,7 +353,8 @@ def _look(state: RDD, opened: dict[int, tuple], width: int, least_rows: int) ->
                     found[leaf] += _sums(block.bins, block.left[:, k], np.flatnonzero(node == leaf), width)
             yield from (((model, leaf), found[leaf]) for leaf in leaves)
             if 0 in leaves:
-                yield (model, -1), sum(_squares(b, b.models.index(model)) for b in part)
+                own = [(b, b.models.index(model)) for b in part]
+                yield (model, -1), sum(_squares(b.left[:, k], b.learns[:, k], b.labelled[:, k]) for b, k in own)
 
     return (state.mapPartitions(sums).reduceByKey(np.add)
             .map(lambda f: (f[0], f[1] if f[0][1] < 0 else _best_split(f[1], least_rows))).collect())
@@ -345,12 +372,19 @@ def fit_models(frame: DataFrame, features: list[str], fits: list[Fit], params: B
     learns = [F.coalesce(fit.rows & fit.label.isNotNull(), F.lit(False)) for fit in fits]
     table = frame.select(F.array(*[F.col(c).cast("double") for c in features]),
                          F.array(*[fit.label.cast("double") for fit in fits]), F.array(*learns))
-    groups = min(count if rows > BLOCK_ROWS else -(-count // GROUP_MODELS), max(1, frame.sparkSession.sparkContext.defaultParallelism))
+    groups = min(count, max(1, frame.sparkSession.sparkContext.defaultParallelism))
     shares = max(1, -(-rows // TASK_ROWS))
-    state = _state(table, bounds, groups, shares).persist(StorageLevel.MEMORY_AND_DISK)
-    grow = _grow_apart if shares == 1 else _grow_together
-    models: list[BoostedTrees] = [BoostedTrees(0.0, []) for _ in fits]
-    growing, _ = grow(state, list(range(count)), width, 1, params.min_rows_per_leaf)
+    state = _state(table, bounds, groups, shares)
+    if shares == 1:
+        fitted = _fit_apart(state, bounds, width, params)
+        return [fitted.get(k) or BoostedTrees(0.0, []) for k in range(count)]
+    return _fit_together(state.persist(StorageLevel.MEMORY_AND_DISK), count, bounds, width, params)
+
+
+def _fit_together(state: RDD, count: int, bounds: list[np.ndarray], width: int, params: BoostingParams) -> list[BoostedTrees]:
+    """All models, where several partitions share a model's rows: every round is a few passes over them."""
+    models = [BoostedTrees(0.0, []) for _ in range(count)]
+    growing, _ = _grow_together(state, list(range(count)), width, 1, params.min_rows_per_leaf)
     active = [k for k in sorted(growing) if growing[k].total.get(0, (0, 0))[1]]
     for turn in range(params.rounds + 1):
         added = {}
@@ -363,13 +397,11 @@ def fit_models(frame: DataFrame, features: list[str], fits: list[Fit], params: B
                 models[k].trees.append(growing[k].finished(nodes, steps, bounds))
             added[k] = (growing[k].routes(nodes), steps)
         before, state = state, _after(state, added, turn % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1)
-        growing, squares = grow(state, active, width, params.max_leaves if turn < params.rounds else 1, params.min_rows_per_leaf)
+        growing, squares = _grow_together(state, active, width, params.max_leaves if turn < params.rounds else 1, params.min_rows_per_leaf)
         before.unpersist()
         if turn:
             for k in active:
-                train, rows, held_out, others = squares[k]
-                models[k].train_loss.append(float(train / rows))
-                models[k].held_out_loss.append(float(held_out / others) if others else float("nan"))
+                _add_losses(models[k], squares[k])
         if params.patience is not None and turn:
             active = [k for k in active if turn - models[k].best_round < params.patience]
         if not active:

@@ -94,3 +94,12 @@ def test_patience_and_models_without_rows(spark, rows):
     assert len(losses) < 60 and stopped.best_round == len(losses) - 1 and losses[-1] >= losses[-2]
     assert all(later < earlier for earlier, later in zip(losses, losses[1:-1]))
     assert empty.base == 0 and empty.trees == []
+
+
+def test_a_fit_takes_no_job_per_round(spark, rows):
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, y double")
+    spark.sparkContext.setJobGroup("many-rounds", "a fit with more rounds than jobs")
+    model, = fit_models(df, FEATURES, [Fit(F.col("y"), F.col("id") % 5 != 0)], BoostingParams(rounds=30, min_rows_per_leaf=5))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many-rounds")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees) == 30 and 0 < len(jobs) < 10
