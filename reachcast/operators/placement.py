@@ -119,6 +119,6 @@ def approx_campaign_placement_reach(campaigns: DataFrame, impressions: DataFrame
     found = (rows.mapInPandas(_merge(size), "campaign_id bigint, free bigint, weight double, few bigint")
              .groupBy("campaign_id").agg(F.sum("free").alias("free"), F.sum("weight").alias("weight"),
                                          F.when(F.count("few") == SLICES, F.sum("few")).alias("few")))
-    users = F.coalesce(F.col("few").cast("double"), _estimate(F.col("free"), F.col("weight"), size * SLICES))
+    users = F.coalesce(F.col("few").cast("double"), F.round(_estimate(F.col("free"), F.col("weight"), size * SLICES)))
     return (parsed.select("campaign_id").join(found, "campaign_id", "left")
             .select("campaign_id", F.coalesce(users, F.lit(0.0)).alias("approx_users")))
