@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from reachcast.functions.lists import list_size
 from reachcast.functions.time import (CYCLIC, day_of_week, harmonics, hour_of_day,
                                       is_weekend, scaled_hour)
-from reachcast.operators.profiles import (history_cells, profiles_from_cells, known_cells,
-                                          users_with_profile)
+from reachcast.operators.profiles import known_cells, profiles_from_cells, users_with_profile
 from reachcast.schemas import (DEMOGRAPHICS, FEATURES, PUBLISHER_PROFILE,
                                USER_PROFILE)
 from reachcast.session import written_once
@@ -59,9 +58,16 @@ def list_means(members: DataFrame, profile: DataFrame, key: str, columns: list[s
     Every entry votes once (repeats count again); entries without a profile
     row add nothing. Campaigns keep a row even when no entry matches.
     """
-    return (members.select("campaign_id", key)
-            .join(profile.select(key, *columns), key, "left")
-            .groupBy("campaign_id")
+    return entry_means(members.select("campaign_id", key).join(profile.select(key, *columns), key, "left"), columns)
+
+
+def entry_means(entries: DataFrame, columns: list[str]) -> DataFrame:
+    """Per campaign, null-skipping means of `columns` over rows that stand for its list entries.
+
+    A campaign's entries lie scattered by user or publisher, so that adding up before the
+    shuffle would merge few of them, and send a sum and a count for each value.
+    """
+    return (entries.select("campaign_id", *columns).repartition("campaign_id").groupBy("campaign_id")
             .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]))
 
 
@@ -104,9 +110,10 @@ def campaign_features(campaigns: DataFrame, impressions: DataFrame, users: DataF
     """One row per campaign whose lists parse: campaign_id and the 36 features.
 
     Profiles use the whole log, whatever the campaign's dates; nulls stay null.
-    The log is read once: both profiles start from its written (user, publisher) sums.
+    The log is read once: both profiles start from its written (user, publisher) sums. A
+    user's sums lie in one file, so that they are added up before they are shuffled.
     """
-    cells = written_once(history_cells(impressions, mode)).join(clean_users(users), "user_id", "inner")
+    cells = written_once(known_cells(impressions, users, mode))
     user_profile = clean_users(users).join(profiles_from_cells(cells, "user_id"), "user_id", "left")
     publisher_profile = profiles_from_cells(cells, "publisher")
     return features_from_parts(valid_campaigns(campaigns), user_profile, publisher_profile, mode)

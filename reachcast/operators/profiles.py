@@ -33,10 +33,14 @@ def impression_time_features(impressions: DataFrame, mode: str = CYCLIC) -> Data
 
 
 def history_cells(impressions: DataFrame, mode: str = CYCLIC, by_day: bool = False) -> DataFrame:
-    """Per (user_id, publisher), or per day too: counts and sums over distinct impressions."""
+    """Per (user_id, publisher), or per day too: counts and sums over distinct impressions.
+
+    The log is dealt out by user first. That serves the removal of repeats, the sums and a
+    join with `users` alike, so the log is shuffled once and the cells not at all.
+    """
     h0, h1 = harmonics("hour", mode)
     keys = [F.col("user_id"), F.col("publisher")] + ([day_number("hour").alias("day")] if by_day else [])
-    return (distinct_impressions(impressions)
+    return (distinct_impressions(impressions.repartition("user_id"))
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("cpm").alias("cpm_sum"),
