@@ -153,7 +153,8 @@ CELL_SCHEMA = ("user_id bigint, publisher bigint, n bigint, cpm_sum double, cpm_
 def _batch_cells(batch: DataFrame, users: DataFrame, mode: str = CYCLIC) -> DataFrame:
     """Per (user_id, publisher): sums over the batch's rows of known users."""
     h0, h1 = harmonics("hour", mode)
-    return (batch.groupBy("user_id", "publisher")
+    # Dealt out by user, the rows need no further shuffle for the join.
+    return (batch.repartition("user_id").groupBy("user_id", "publisher")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("cpm").alias("cpm_sum"),
                  F.count("cpm").alias("cpm_n"), F.sum(hour_of_day("hour")).alias("time_sum"),
                  F.sum(is_weekend("hour")).alias("weekend_sum"),
@@ -236,10 +237,12 @@ def stream_campaign_delivery(spark: SparkSession, landing: str, campaigns: DataF
     exposures_path = f"{state}/exposures"
     exposure_schema = "campaign_id bigint, user_id bigint, k bigint, bucket int"
     parsed = valid_campaigns(campaigns)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Kept by user in as many partitions as a join makes, so that no batch shuffles the audiences again.
     members = parsed.select(
         "campaign_id", F.explode(F.array_distinct("user_id_list")).alias("user_id"),
         F.array_distinct("publisher_ids").alias("_pubs"), F.col("hour_start").alias("_s"),
-        F.col("hour_end").alias("_e"), F.col("cpm").alias("_bid")).persist()
+        F.col("hour_end").alias("_e"), F.col("cpm").alias("_bid")).repartition(parts, "user_id").persist()
     sizes = parsed.select(
         "campaign_id", F.size(F.array_distinct("user_id_list")).cast("bigint").alias("n_audience"),
         _bucket("campaign_id").alias("bucket")).persist()

@@ -36,16 +36,23 @@ def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int | No
 
 
 def new_rows(batch: DataFrame, stored: str, batch_id: int) -> DataFrame:
-    """The distinct rows of a batch that no earlier one had; they are added to `stored`."""
+    """The distinct rows of a batch that no earlier one had; they are added to `stored`.
+
+    A repeat has the arrival time of the first copy, so only stored rows that arrived in
+    the time span of the batch are read. Files in order of arrival have hardly any.
+    """
     spark = batch.sparkSession
     names = schemas.IMPRESSIONS.fieldNames()
-    rows = batch.select(*names).distinct().withColumn("day", day_number("hour"))
-    days = [row["day"] for row in rows.select("day").distinct().collect()]
+    rows = batch.select(*names).withColumn("day", day_number("hour"))
+    arrived = F.col("received_at")
+    spans = rows.groupBy("day").agg(F.min(arrived).alias("first"), F.max(arrived).alias("last")).collect()
+    first, last = (pick((s[name] for s in spans if s[name] is not None), default=None) for pick, name in ((min, "first"), (max, "last")))
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in schemas.IMPRESSIONS), "day bigint"])
-    earlier = read_deltas(spark, stored, schema).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
-    earlier = earlier.select(*[F.col(name).alias(f"_{name}") for name in names])
-    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
-    write_delta(rows.join(earlier, same, "left_anti"), stored, batch_id, ["day"])
+    near = arrived.isNull() if first is None else arrived.isNull() | arrived.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    earlier = read_deltas(spark, stored, schema).where(F.col("day").isin([s["day"] for s in spans]) & (F.col("batch") < batch_id) & near)
+    both = rows.withColumn("_old", F.lit(False)).unionByName(earlier.select(*names, "day", F.lit(True).alias("_old")))
+    fresh = both.groupBy(*names, "day").agg(F.max("_old").alias("_old")).where("not _old").drop("_old")
+    write_delta(fresh, stored, batch_id, ["day"])
     return spark.read.schema(schemas.IMPRESSIONS).parquet(f"{stored}/batch={batch_id}")
 
 

@@ -5,6 +5,7 @@ import pytest
 from reachcast.operators.as_planned import campaign_features_as_planned
 from reachcast.operators.features import entry_means
 from reachcast.operators.profiles import known_cells
+from reachcast.streaming.jobs import _batch_cells
 
 IMPRESSIONS = "hour long, cpm double, publisher long, user_id long, received_at timestamp_ntz"
 CAMPAIGNS = "campaign_id long, cpm double, hour_start long, hour_end long, publishers string, audience_size long, user_ids string"
@@ -29,6 +30,7 @@ def shuffles(df) -> list[str]:
 
 def test_cells_shuffle_the_log_once(tables):
     assert len(shuffles(known_cells(*tables))) == 2  # log and users
+    assert len(shuffles(_batch_cells(*tables))) == 2
 
 
 def test_entries_are_shuffled_as_they_are(spark):
