@@ -2,11 +2,10 @@
 
 A list is valid when every comma-separated token, with surrounding white space
 trimmed, is an optionally signed run of decimal digits that fits a 64-bit
-integer. Every check is a native expression, so parsing stays inside
-generated code: each well-formed token is rewritten to one marker character
-and the result must read as one marker per token (a list that holds the marker
-itself is no list of integers), and the 64-bit range is
-checked by a null-on-failure array cast that must keep every token.
+integer. A cast that gives null for what it cannot read decides on all tokens at
+once. It also trims control characters and such, so a list may only hold digits,
+signs, commas and white space. Both checks are native expressions that read the
+list once, without a regular expression per token.
 """
 
 from __future__ import annotations
@@ -15,11 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE = " \t\n\x0b\f\r"
-# One token: white space, optional sign, digits, white space.
-_TOKEN = r"[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*"
-_MARKER = "x"
-# Any digit run this long may overflow a 64-bit integer.
-_LONG_RUN = r"[0-9]{19}"
+# What no valid list holds.
+_FOREIGN = r"[^0-9, \t\n\x0B\f\r+-]"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,22 +32,9 @@ def list_size(packed: Column | str) -> Column:
     return F.size(F.split(_col(packed), ","))
 
 
-def _well_formed(c: Column) -> Column:
-    """Every token is white space, an optional sign, digits and white space."""
-    marked = F.regexp_replace(c, _TOKEN, _MARKER)
-    wanted = F.concat_ws(",", F.array_repeat(F.lit(_MARKER), list_size(c)))
-    return ~F.contains(c, F.lit(_MARKER)) & (marked == wanted)
-
-
-def _as_bigints(c: Column, mode: str = "cast") -> Column:
-    parts = F.split(F.trim(c, F.lit(_WHITE)), r"[ \t\n\x0B\f\r]*,[ \t\n\x0B\f\r]*")
-    return parts.try_cast("array<bigint>") if mode == "try" else parts.cast("array<bigint>")
-
-
-def _fits_bigint(c: Column) -> Column:
-    """Every token of a well-formed list converts to a 64-bit integer."""
-    return (~c.rlike(_LONG_RUN)
-            | (F.size(F.array_compact(_as_bigints(c, "try"))) == list_size(c)))
+def _as_bigints(c: Column) -> Column:
+    """The tokens as integers, null where one is none."""
+    return F.split(c, ",").try_cast("array<bigint>")
 
 
 def list_problem(packed: Column | str) -> Column:
@@ -59,7 +42,7 @@ def list_problem(packed: Column | str) -> Column:
     c = _col(packed)
     return (F.when(c.isNull(), F.lit("null"))
             .when(F.trim(c, F.lit(_WHITE)) == "", F.lit("empty"))
-            .when(~_well_formed(c) | ~_fits_bigint(c), F.lit("bad_token")))
+            .when(c.rlike(_FOREIGN) | F.exists(_as_bigints(c), F.isnull), F.lit("bad_token")))
 
 
 def is_valid_list(packed: Column | str) -> Column:

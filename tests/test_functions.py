@@ -74,6 +74,13 @@ def test_list_parsing(spark):
         assert r["a"] == arr and r["p"] == prob
 
 
+def test_lists_are_parsed_without_a_pattern_per_token(spark):
+    df = spark.createDataFrame([("1,2",)], "s string").where(list_problem("s").isNull()).select(parse_id_list("s"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "\\t" not in plan.split("split(")[1].split(")")[0]
+    assert df.first()[0] == [1, 2]
+
+
 def test_metrics(spark):
     answers = spark.createDataFrame([(1, 0.5, 0.25, 0.0), (2, 0.1, 0.0, 0.0)],
                                     "campaign_id bigint, at_least_one double, at_least_two double, at_least_three double")
