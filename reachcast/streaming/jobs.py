@@ -162,14 +162,16 @@ def _batch_cells(batch: DataFrame, users: DataFrame, mode: str = CYCLIC) -> Data
             .join(users, "user_id", "inner"))
 
 
-def _merge_cells(cells: DataFrame) -> DataFrame:
-    """Cells of several batches summed per (user_id, publisher)."""
-    return (cells.groupBy("user_id", "publisher")
-            .agg(F.sum("n").alias("n"), F.sum("cpm_sum").alias("cpm_sum"),
-                 F.sum("cpm_n").alias("cpm_n"), F.sum("time_sum").alias("time_sum"),
-                 F.sum("weekend_sum").alias("weekend_sum"), F.sum("h0_sum").alias("h0_sum"),
-                 F.sum("h1_sum").alias("h1_sum"), F.first("sex").alias("sex"),
-                 F.first("age").alias("age"), F.first("city_id").alias("city_id")))
+def _merged_profile(cells: DataFrame, key: str) -> DataFrame:
+    """The `user_id` or `publisher` profile from the cells of several batches.
+
+    Sums are added up where the cells are stored. Only the pairs of a user and a publisher,
+    which may come again in later batches, are shuffled to be counted once.
+    """
+    count = {"user_id": "user_unique_publishers_cnt", "publisher": "publisher_unique_users_cnt"}[key]
+    pairs = cells.select("user_id", "publisher").repartition("user_id").distinct()
+    return (profiles_from_cells(cells, key).drop(count)
+            .join(pairs.groupBy(key).agg(F.count(F.lit(1)).alias(count)), key))
 
 
 def stream_user_profiles(spark: SparkSession, landing: str, users: DataFrame, out: str, state: str,
@@ -186,8 +188,7 @@ def stream_user_profiles(spark: SparkSession, landing: str, users: DataFrame, ou
         buckets = _touched(history.where(F.col("batch") == batch_id), "bucket")
         if not buckets:
             return
-        merged = _merge_cells(history.where(F.col("bucket").isin(buckets)))
-        profile = profiles_from_cells(merged, "user_id").withColumn(
+        profile = _merged_profile(history.where(F.col("bucket").isin(buckets)), "user_id").withColumn(
             "bucket", F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int"))
         rewrite_partitions(profile, out, "bucket")
 
@@ -212,8 +213,7 @@ def stream_publisher_profiles(spark: SparkSession, landing: str, users: DataFram
         buckets = _touched(history.where(F.col("batch") == batch_id), "bucket")
         if not buckets:
             return
-        merged = _merge_cells(history.where(F.col("bucket").isin(buckets)))
-        profile = profiles_from_cells(merged, "publisher").withColumn("bucket", _bucket("publisher"))
+        profile = _merged_profile(history.where(F.col("bucket").isin(buckets)), "publisher").withColumn("bucket", _bucket("publisher"))
         rewrite_partitions(profile, out, "bucket")
 
     run_stream(spark, landing, f"{state}/checkpoint", handle, files_per_batch, stop_after_batches)

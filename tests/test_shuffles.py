@@ -4,8 +4,8 @@ import pytest
 
 from reachcast.operators.as_planned import campaign_features_as_planned
 from reachcast.operators.features import entry_means
-from reachcast.operators.profiles import known_cells
-from reachcast.streaming.jobs import _batch_cells
+from reachcast.operators.profiles import known_cells, profiles_from_cells
+from reachcast.streaming.jobs import _batch_cells, _merged_profile
 
 IMPRESSIONS = "hour long, cpm double, publisher long, user_id long, received_at timestamp_ntz"
 CAMPAIGNS = "campaign_id long, cpm double, hour_start long, hour_end long, publishers string, audience_size long, user_ids string"
@@ -33,6 +33,18 @@ def test_cells_shuffle_the_log_once(tables):
     assert len(shuffles(_batch_cells(*tables))) == 2
 
 
+def test_profiles_of_several_batches_shuffle_no_sums_by_pair(tables):
+    log, users = tables
+    whole = known_cells(log, users)
+    cells = _batch_cells(log.where("hour < 25"), users).unionByName(_batch_cells(log.where("hour >= 25"), users))
+    stored = cells.localCheckpoint()
+    for key in ("user_id", "publisher"):
+        merged = _merged_profile(stored, key)
+        assert not [keys for keys in shuffles(merged) if "user_id" in keys and "publisher" in keys]
+        expected = {r[key]: r.asDict() for r in profiles_from_cells(whole, key).collect()}
+        assert {r[key]: r.asDict() for r in merged.collect()} == {k: pytest.approx(r) for k, r in expected.items()}
+
+
 def test_entries_are_shuffled_as_they_are(spark):
     entries = spark.sql("SELECT id % 3 AS campaign_id, IF(id = 4, NULL, id) AS age FROM range(9)")
     means = entry_means(entries, ["age"])
